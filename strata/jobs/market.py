@@ -236,3 +236,23 @@ def lease_fiscal_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fiscal date dimension spanning every lease start and end of the lease feed."""
     leases = read(spark, data_dir, "lease_raw")
     return fiscal_dim(date_spine_between(leases, "lease_start", "lease_end"))
+
+
+# Reference SQL (DuckDB) for the surrogate keys of (property, zip, load date): the first
+# 8 bytes of the SHA-256 as a signed integer, then its absolute value.
+SURROGATE_KEY_SQL = """
+WITH k AS (SELECT DISTINCT property_id, zip, load_date FROM mkt_properties),
+h AS (
+  SELECT *, ('0x' || substr(sha256(concat_ws('|', coalesce(property_id::VARCHAR, ''), coalesce(zip, ''))
+             || '|' || strftime(load_date, '%Y-%m-%d')), 1, 16))::UBIGINT::HUGEINT AS u
+  FROM k
+)
+SELECT property_id, zip, load_date,
+       abs(CASE WHEN u >= 9223372036854775808 THEN u - 18446744073709551616 ELSE u END)::BIGINT AS SurrogateKey
+FROM h
+"""
+
+# Reference SQL (DuckDB) for the latest unit snapshot.
+LOAD_SNAPSHOT_DIMENSION_SQL = """
+SELECT * FROM mkt_units WHERE load_date = (SELECT max(load_date) FROM mkt_units)
+"""

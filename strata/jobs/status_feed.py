@@ -182,3 +182,72 @@ def status_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     store = job_store(spark, "load_silver_replay")
     replay_silver(store, bronze(spark, data_dir), SILVER, KEYS, LOAD_COL, table_name=FEED)
     return store.read(SILVER)
+
+
+# Reference SQL (DuckDB): the change hash of a status row, all columns but key and load
+# date, values as text joined by '||' with NULLs skipped.
+_STATUS_HASH = """sha256(concat_ws('||', property_id::VARCHAR, unit_id::VARCHAR, unit_status,
+    market_rent::VARCHAR, available_date::VARCHAR, modified_ts::VARCHAR, status_note, hex(row_version),
+    make_ready_days::VARCHAR{extra}))"""
+
+# Reference SQL (DuckDB) for the feed with its change hash.
+ROW_HASH_SQL = f"""
+SELECT *, {_STATUS_HASH.format(extra=", ingested_at::VARCHAR")} AS ELT_SCD_HASH FROM unit_status_raw
+"""
+
+# Reference SQL (DuckDB) for the feed with validity columns.
+SCD2_COLUMNS_SQL = """
+SELECT *, strptime(ELT_Load_Date_CST, '%Y%m%d')::DATE AS ELT_VALID_FROM,
+       DATE '9999-12-31' AS ELT_VALID_TO, 1 AS Current_Record_Flag
+FROM unit_status_raw
+"""
+
+_SILVER_COLS = """status_key, property_id, unit_id, unit_status, market_rent, available_date, modified_ts,
+  status_note, row_version, make_ready_days, ELT_Load_Date_CST"""
+
+_DECORATED = f"""
+  SELECT {_SILVER_COLS}, {_STATUS_HASH.format(extra="")} AS ELT_SCD_HASH,
+         strptime(ELT_Load_Date_CST, '%Y%m%d')::DATE AS ELT_VALID_FROM,
+         DATE '9999-12-31' AS ELT_VALID_TO, 1 AS Current_Record_Flag, ingested_at
+  FROM unit_status_raw
+"""
+
+
+def _silver_merge_sql(history: str, batch: str) -> str:
+    """Closed form of one silver merge of an all-current history with a batch."""
+    return f"""
+WITH r AS ({_DECORATED}),
+h AS (SELECT * FROM r WHERE {history}),
+b AS (SELECT * FROM r WHERE {batch})
+SELECT {_SILVER_COLS}, ELT_SCD_HASH, ELT_VALID_FROM, ELT_VALID_TO, Current_Record_Flag FROM h
+WHERE status_key IS NULL OR status_key NOT IN (SELECT status_key FROM b WHERE status_key IS NOT NULL)
+UNION ALL
+SELECT {', '.join('h.' + c.strip() for c in _SILVER_COLS.split(','))}, h.ELT_SCD_HASH, h.ELT_VALID_FROM,
+       (h.ELT_VALID_FROM + INTERVAL 1 DAY)::DATE, 0
+FROM h JOIN b ON h.status_key = b.status_key AND h.ELT_SCD_HASH <> b.ELT_SCD_HASH
+UNION ALL
+SELECT {_SILVER_COLS}, ELT_SCD_HASH, ELT_VALID_FROM, ELT_VALID_TO, Current_Record_Flag FROM b
+"""
+
+
+# Reference SQL (DuckDB) for silver after the two runs.
+LOAD_SILVER_SQL = _silver_merge_sql(
+    "ingested_at < TIMESTAMP '2024-04-01'",
+    "ELT_VALID_FROM > (SELECT max(ELT_VALID_FROM) FROM r WHERE ingested_at < TIMESTAMP '2024-04-01')",
+)
+
+# Reference SQL (DuckDB) for the current versions after the two runs.
+CURRENT_ROWS_SQL = f"SELECT * FROM ({LOAD_SILVER_SQL}) WHERE Current_Record_Flag = 1"
+
+# Reference SQL (DuckDB) for rent by current status.
+CURRENT_RENT_BY_STATUS_SQL = f"""
+SELECT unit_status, count(*)::BIGINT AS current_rows, count(DISTINCT unit_id)::BIGINT AS units,
+       sum(market_rent)::DECIMAL(18,2) AS total_rent
+FROM ({CURRENT_ROWS_SQL}) GROUP BY unit_status
+"""
+
+# Reference SQL (DuckDB) for one merge of the April rows into history up to March.
+SCD2_REFRESH_SQL = _silver_merge_sql(
+    "ELT_VALID_FROM <= DATE '2024-03-31'",
+    "ELT_VALID_FROM BETWEEN DATE '2024-04-01' AND DATE '2024-04-30'",
+)

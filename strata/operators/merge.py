@@ -151,8 +151,12 @@ def new_rows_by_hash(target: DataFrame, source: DataFrame, on: Sequence[str] = (
     NULL in ``on`` never match and are kept.  Only the ``on`` columns of the target are
     read."""
     on = list(on)
-    seen = target.select(*[_c(c) for c in on])
-    return source.join(seen, on, "left_anti")
+    seen = target.select(*[_c(c).alias(f"_seen_{i}") for i, c in enumerate(on)])
+    cond = None
+    for i, c in enumerate(on):
+        eq = _c(c) == F.col(f"_seen_{i}")
+        cond = eq if cond is None else cond & eq
+    return source.join(seen, cond, "left_anti")
 
 
 def replace_range(target: DataFrame, rows: DataFrame, col: str, lo, hi) -> DataFrame:
