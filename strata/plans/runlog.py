@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import types as T
 
-from strata.sources.store import TableStore
+from strata.sources.store import TableStore, one_row
 
 # Log of the gold type-2 dimension loads.
 SCD2_LOG_SCHEMA = T.StructType(
@@ -57,5 +57,5 @@ def new_run_id() -> str:
 
 def append_log(store: TableStore, table: str, schema: T.StructType, row: dict) -> None:
     """Append one log row (an all-or-nothing append of a one-row frame)."""
-    values = [tuple(row.get(f.name) for f in schema.fields)]
-    store.append(table, store.spark.createDataFrame(values, schema))
+    values = tuple(row.get(f.name) for f in schema.fields)
+    store.append(table, one_row(store.spark, values, schema))

@@ -6,13 +6,12 @@ folders and a log of one-row JSON commit records, all written by Spark:
 ``<root>/<namespace>/<table>/data-<write id>/``  Parquet data of one write
 ``<root>/<namespace>/<table>/_log/<version>/``    commit record: the data folders that
                                                    make up the table at that version
-``<root>/<namespace>/<table>/_txn/<write id>/``   intent written before the data
 
 A reader uses the highest committed version only, so it sees the complete old state
-or the complete new one.  A write first records its intent, then writes its data
-folder, then commits.  A stop before the commit leaves only an invisible, recoverable
-data folder; the next write of the table finds the intent without a commit and marks it
-abandoned.  Nothing is deleted: old versions stay readable for audit and rollback.
+or the complete new one.  A write first writes its data folder, then commits.  A stop
+before the commit leaves only an invisible, recoverable data folder; the next write of
+the table finds the folder that no commit names and records it as abandoned in its own
+commit.  Nothing is deleted: old versions stay readable for audit and rollback.
 Replacing a table that the new state reads from is safe, because the new state goes to
 a new folder.  Single writer per table.
 """
@@ -41,17 +40,6 @@ _LOG_SCHEMA = T.StructType(
         T.StructField("committed_at", T.StringType()),
     ]
 )
-_TXN_SCHEMA = T.StructType(
-    [
-        T.StructField("write_id", T.StringType()),
-        T.StructField("state", T.StringType()),
-        T.StructField("base_version", T.LongType()),
-        T.StructField("data", T.StringType()),
-        T.StructField("at", T.StringType()),
-    ]
-)
-
-
 class TableNotFound(LookupError):
     """The named table has no committed version (or was dropped)."""
 
@@ -84,6 +72,19 @@ class Staged:
     metrics: dict
 
 
+def one_row(spark: SparkSession, values: tuple, schema: T.StructType) -> DataFrame:
+    """A one-row DataFrame built from literals, planned in the JVM without Python
+    workers (small records such as commits and run logs)."""
+    cols = []
+    for v, f in zip(values, schema.fields):
+        if isinstance(f.dataType, T.ArrayType):
+            lit = F.array(*[F.lit(x) for x in v]) if v else F.array()
+        else:
+            lit = F.lit(v)
+        cols.append(lit.cast(f.dataType).alias(f.name))
+    return spark.range(1).select(*cols)
+
+
 def _now() -> str:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None).isoformat()
 
@@ -96,7 +97,10 @@ class TableStore:
         self.root = root.rstrip("/")
         # Logs read once per store object and kept in step with its own writes.
         self._logs: dict[str, list[dict]] = {}
-        self._txns: dict[str, list[dict]] = {}
+        # Data folders of each table: listed once per store object, then tracked.
+        self._written: dict[str, set[str]] = {}
+        # Half-done writes found and set aside, recorded by the table's next commit.
+        self._abandoned: dict[str, list[str]] = {}
 
     # -- naming -----------------------------------------------------------------
     def path(self, name: str) -> str:
@@ -115,18 +119,9 @@ class TableStore:
             self._logs[name] = sorted((r.asDict() for r in rows), key=lambda r: r["version"])
         return self._logs[name]
 
-    def _txn(self, name: str) -> list[dict]:
-        if name not in self._txns:
-            try:
-                rows = self.spark.read.schema(_TXN_SCHEMA).json(self.path(name) + "/_txn/*").collect()
-            except AnalysisException:
-                rows = []
-            self._txns[name] = [r.asDict() for r in rows]
-        return self._txns[name]
-
     def refresh(self, name: str | None = None) -> None:
         """Forget cached logs, so changes by other writers are seen."""
-        for cache in (self._logs, self._txns):
+        for cache in (self._logs, self._written):
             if name is None:
                 cache.clear()
             else:
@@ -194,25 +189,33 @@ class TableStore:
         return sorted(n for n in names if self.exists(f"{namespace}.{n}"))
 
     # -- writing ----------------------------------------------------------------
-    def _write_txn(self, name: str, write_id: str, state: str, base: int | None, data: str) -> None:
-        rec = [(write_id, state, base, data, _now())]
-        (self.spark.createDataFrame(rec, _TXN_SCHEMA).coalesce(1).write.mode("errorifexists")
-         .json(f"{self.path(name)}/_txn/{state}-{write_id}"))
-        self._txn(name).append(dict(zip(_TXN_SCHEMA.fieldNames(), rec[0])))
+    def _data_ids(self, name: str) -> set[str]:
+        if name not in self._written:
+            try:
+                listed = (
+                    self.spark.read.format("binaryFile").load(self.path(name) + "/data-*/*.parquet")
+                    .select(F.regexp_extract("path", r"/data-([0-9a-f]+)/", 1).alias("w")).distinct().collect()
+                )
+                ids = {r["w"] for r in listed if r["w"]}
+            except AnalysisException:
+                ids = set()
+            self._written[name] = ids
+        return self._written[name]
 
     def pending(self, name: str) -> list[str]:
-        """Write ids that recorded an intent but never committed nor were abandoned."""
-        rows = self._txn(name)
-        staged = {r["write_id"] for r in rows if r["state"] == "staged"}
-        closed = {r["write_id"] for r in rows if r["state"] == "abandoned"}
-        committed = {r["write_id"] for r in self._log(name)}
-        return sorted(staged - closed - committed)
+        """Write ids whose data folder exists but which no commit names nor set aside."""
+        log = self._log(name)
+        settled = {r["write_id"] for r in log}
+        for r in log:
+            settled.update(json.loads(r["meta"]).get("abandoned", []) if r["meta"] else [])
+        settled.update(self._abandoned.get(name, []))
+        return sorted(self._data_ids(name) - settled)
 
     def abandon_pending(self, name: str) -> list[str]:
-        """Mark half-done writes of a table as abandoned; their data stays on disk."""
+        """Set half-done writes of a table aside; the next commit records them and their
+        data stays on disk."""
         ids = self.pending(name)
-        for w in ids:
-            self._write_txn(name, w, "abandoned", None, "")
+        self._abandoned.setdefault(name, []).extend(ids)
         return ids
 
     def stage(
@@ -245,7 +248,7 @@ class TableStore:
             df = df.select(*[F.col(f"`{n}`").cast(t) for n, t in have])
         write_id = uuid.uuid4().hex
         data = f"{self.path(name)}/data-{write_id}"
-        self._write_txn(name, write_id, "staged", base.version if base else None, data)
+        self._data_ids(name).add(write_id)
         df.write.mode("errorifexists").parquet(data)
         got = obs.get
         return Staged(name, kind, write_id, data, base, df.schema, int(got.get("rows", 0)), dict(got))
@@ -265,9 +268,14 @@ class TableStore:
             files = (staged.data,)
             rows = staged.rows
             schema = staged.schema
+        meta = dict(meta or {})
+        others = [w for w in self.pending(staged.table) if w != staged.write_id]
+        aside = list(dict.fromkeys([*self._abandoned.pop(staged.table, []), *others]))
+        if aside:
+            meta["abandoned"] = aside
         rec = [(version, staged.kind, list(files), schema.json(), rows, staged.write_id, token,
-                json.dumps(meta or {}, default=str), _now())]
-        (self.spark.createDataFrame(rec, _LOG_SCHEMA).coalesce(1).write.mode("errorifexists")
+                json.dumps(meta, default=str), _now())]
+        (one_row(self.spark, rec[0], _LOG_SCHEMA).coalesce(1).write.mode("errorifexists")
          .json(f"{self.path(staged.table)}/_log/{version:020d}"))
         self._log(staged.table).append(dict(zip(_LOG_SCHEMA.fieldNames(), rec[0])))
         return Commit(version, staged.kind, files, schema, rows, staged.write_id, token, meta or {})
@@ -292,6 +300,6 @@ class TableStore:
         last = self._log(name)
         version = last[-1]["version"] + 1
         rec = [(version, "drop", [], cur.schema.json(), 0, uuid.uuid4().hex, None, "{}", _now())]
-        (self.spark.createDataFrame(rec, _LOG_SCHEMA).coalesce(1).write.mode("errorifexists")
+        (one_row(self.spark, rec[0], _LOG_SCHEMA).coalesce(1).write.mode("errorifexists")
          .json(f"{self.path(name)}/_log/{version:020d}"))
         self._log(name).append(dict(zip(_LOG_SCHEMA.fieldNames(), rec[0])))
