@@ -251,3 +251,23 @@ SCD2_REFRESH_SQL = _silver_merge_sql(
     "ELT_VALID_FROM <= DATE '2024-03-31'",
     "ELT_VALID_FROM BETWEEN DATE '2024-04-01' AND DATE '2024-04-30'",
 )
+
+# Reference SQL (DuckDB) for the backfill, one run per load date: per key, each row of a
+# delivery date is closed (own date + 1 day) once per row of the key's next delivery
+# date with another hash; the rows of its last delivery date stay current; NULL keys
+# never match; NULL dates never load.
+LOAD_SILVER_REPLAY_SQL = f"""
+WITH r AS (SELECT * FROM ({_DECORATED}) WHERE ELT_VALID_FROM IS NOT NULL),
+kd AS (SELECT DISTINCT status_key, ELT_VALID_FROM AS d FROM r WHERE status_key IS NOT NULL),
+nx AS (SELECT status_key, d, lead(d) OVER (PARTITION BY status_key ORDER BY d) AS nd FROM kd)
+SELECT {', '.join('r.' + c.strip() for c in _SILVER_COLS.split(','))}, r.ELT_SCD_HASH, r.ELT_VALID_FROM,
+       r.ELT_VALID_TO, r.Current_Record_Flag
+FROM r JOIN nx ON r.status_key = nx.status_key AND r.ELT_VALID_FROM = nx.d WHERE nx.nd IS NULL
+UNION ALL
+SELECT {_SILVER_COLS}, ELT_SCD_HASH, ELT_VALID_FROM, ELT_VALID_TO, Current_Record_Flag FROM r WHERE status_key IS NULL
+UNION ALL
+SELECT {', '.join('h.' + c.strip() for c in _SILVER_COLS.split(','))}, h.ELT_SCD_HASH, h.ELT_VALID_FROM,
+       (h.ELT_VALID_FROM + INTERVAL 1 DAY)::DATE, 0
+FROM r h JOIN nx ON h.status_key = nx.status_key AND h.ELT_VALID_FROM = nx.d
+JOIN r b ON b.status_key = h.status_key AND b.ELT_VALID_FROM = nx.nd AND b.ELT_SCD_HASH <> h.ELT_SCD_HASH
+"""
