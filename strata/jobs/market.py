@@ -84,13 +84,13 @@ def property_staging(props: DataFrame, load_date: dt.date) -> DataFrame:
     return with_surrogate_key(dated, PROPERTY_KEYS, DEFAULT_SCD2.valid_from)
 
 
-def _dimension_runs(spark, data_dir, store, dates, run_ids=None):
+def _dimension_runs(spark, data_dir, store, dates, run_ids=None, unique_first=False):
     props = read(spark, data_dir, "mkt_properties")
     for i, d in enumerate(dates):
         try:
             load_scd2_dimension(store, property_staging(props, d), GOLD_PROPERTIES, PROPERTY_KEYS,
                                 staging_name=f"gold_staging.stg_dim_properties_{d:%Y%m%d}",
-                                run_id=run_ids[i] if run_ids else None)
+                                run_id=run_ids[i] if run_ids else None, unique_first=unique_first)
         except ValueError:
             continue
 
@@ -118,16 +118,20 @@ def property_dimension_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     store = job_store(spark, "load_scd2_dimension_replay")
     props = read(spark, data_dir, "mkt_properties")
     dates = sorted(r[0] for r in props.select("load_date").where("load_date IS NOT NULL").distinct().collect())
-    _dimension_runs(spark, data_dir, store, dates)
+    _dimension_runs(spark, data_dir, store, dates, unique_first=True)
     return store.read(GOLD_PROPERTIES)
 
 
 def property_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gold upsert of the April staging into the February staging taken as gold."""
+    """The gold upsert of the April staging into the February staging taken as gold.
+    An upsert refused (drifted columns, a key twice in staging) returns no rows."""
     props = read(spark, data_dir, "mkt_properties")
     target = property_staging(props, dt.date(2024, 2, 29))
     staging = property_staging(props, dt.date(2024, 4, 30))
-    return scd2_upsert(target, staging, PROPERTY_KEYS)
+    try:
+        return scd2_upsert(target, staging, PROPERTY_KEYS)
+    except ValueError:
+        return target.limit(0)
 
 
 def unit_dimension(spark: SparkSession, data_dir: str) -> DataFrame:

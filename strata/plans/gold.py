@@ -89,10 +89,12 @@ def load_scd2_dimension(
     log_table: str = SCD2_LOG_TABLE,
     staging_name: str | None = None,
     run_id: str | None = None,
+    unique_first: bool = False,
 ) -> LoadResult:
     """Gold type-2 dimension: the first run copies staging; later runs close changed
     versions and insert new ones in one replacement of the table.  Staging must match
-    the dimension's column names and order and hold each natural key once."""
+    the dimension's column names and order and hold each natural key once (checked on
+    the first run too with ``unique_first``)."""
     start = now()
     run_id = run_id or new_run_id()
     name = staging_name or (staging if isinstance(staging, str) else "dataframe")
@@ -102,6 +104,12 @@ def load_scd2_dimension(
         stg = _source(store, staging)
         if not store.exists(target):
             first = True
+            if unique_first and keys:
+                present = F.lit(True)
+                for k in keys:
+                    present = present & F.col(f"`{k}`").isNotNull()
+                if not stg.filter(present).groupBy(*keys).count().filter("count > 1").isEmpty():
+                    raise ValueError(f"staging holds a natural key {keys} more than once")
             store.replace(target, stg)
         else:
             merged = scd2_upsert(store.read(target), stg, keys, cols, with_action=True)

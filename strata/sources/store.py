@@ -158,7 +158,7 @@ class TableStore:
     def read(self, name: str) -> DataFrame:
         c = self.state(name)
         if c is None:
-            raise TableNotFound(name)
+            raise TableNotFound(f"table {name} does not exist")
         return self.read_commit(c)
 
     def read_commit(self, c: Commit) -> DataFrame:
