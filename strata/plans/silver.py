@@ -8,6 +8,12 @@ a failing run leaves the table as it was and reports the watermark it held befor
 A run has two phases: ``prepare_silver`` writes the new state as a staged, invisible
 copy, and ``commit_silver`` makes it the table.  A run stopped between the two leaves
 the old table intact; the next run marks the leftover copy abandoned and starts over.
+
+Closed versions never change again, so each run writes two segments in one job:
+``closed`` (closed copies made by the run) and ``current`` (current rows kept and the
+batch).  The new version keeps the earlier closed segments as they are, so a run reads
+and writes the current rows, the batch and its new closed copies, never the whole
+history.
 """
 
 from __future__ import annotations
@@ -26,6 +32,9 @@ from strata.operators.scd import ACTION, latest_per_key, scd2_refresh, with_scd2
 from strata.plans.runlog import now
 from strata.sources.store import Staged, TableStore
 
+# Column naming the segment a row is written to; it is not stored.
+SEGMENT = "strata_segment"
+
 
 @dataclass
 class SilverResult:
@@ -52,6 +61,7 @@ class PreparedSilver:
     staged: Staged | None
     result: SilverResult
     token: str | None
+    closed_files: list[str] = field(default_factory=list)
 
 
 def parse_keys(key_field: str | Sequence[str] | None) -> list[str]:
@@ -135,21 +145,31 @@ def prepare_silver(
             raise ValueError(f"batch holds a key {keys} more than once")
     elif duplicates != "keep":
         raise ValueError("duplicates must be 'keep', 'latest' or 'error'")
-    if first:
-        result = dec.withColumn(ACTION, F.lit("batch"))
-    else:
-        result = scd2_refresh(store.read_commit(state), dec, keys, load_col, fmt, cols, with_action=True)
     metrics = {
         "batch": F.count_if(F.col(ACTION) == "batch"),
         "closed_added": F.count_if(F.col(ACTION) == "closed_copy"),
         "watermark": F.max(F.col(cols.valid_from)),
     }
-    staged = store.stage(target, result, "replace", metrics=metrics, drop=[ACTION])
+    if first:
+        staged = store.stage(target, dec.withColumn(ACTION, F.lit("batch")), "replace", metrics=metrics, drop=[ACTION])
+        closed_files: list[str] = []
+        kept_rows = 0
+    else:
+        kept = list(state.meta.get("closed_files", []))
+        mixed = [f for f in state.files if f not in kept]
+        history = store.read_commit(state, mixed)
+        result = scd2_refresh(history, dec, keys, load_col, fmt, cols, with_action=True)
+        segment = F.when(F.col(ACTION).isin("history", "closed_copy"), F.lit("closed")).otherwise(F.lit("current"))
+        staged = store.stage(target, result.withColumn(SEGMENT, segment), "replace", metrics=metrics, drop=[ACTION],
+                             keep=kept, split=SEGMENT, split_values=("closed", "current"))
+        closed_files = kept + [f for f in staged.files if f.endswith(f"{SEGMENT}=closed")]
+        kept_rows = sum(state.meta["file_rows"][f] for f in kept)
     m = staged.metrics
-    w = m.get("watermark")
-    res = SilverResult("Success", int(m["batch"]), staged.rows, _midnight(w), name, "", start, start, target,
-                       abandoned, closed_added=int(m["closed_added"]), rows_before=state.rows if state else 0)
-    return PreparedSilver(staged, res, token)
+    marks = [d for d in (before, m.get("watermark")) if d is not None]
+    w = max(marks) if marks else None
+    res = SilverResult("Success", int(m["batch"]), kept_rows + staged.rows, _midnight(w), name, "", start, start,
+                       target, abandoned, closed_added=int(m["closed_added"]), rows_before=state.rows if state else 0)
+    return PreparedSilver(staged, res, token, closed_files)
 
 
 def commit_silver(store: TableStore, prepared: PreparedSilver) -> SilverResult:
@@ -157,7 +177,8 @@ def commit_silver(store: TableStore, prepared: PreparedSilver) -> SilverResult:
     res = prepared.result
     if prepared.staged is not None:
         w = res.elt_load_time.date().isoformat() if res.elt_load_time else None
-        store.commit(prepared.staged, token=prepared.token, meta={"watermark": w})
+        store.commit(prepared.staged, token=prepared.token,
+                     meta={"watermark": w, "closed_files": prepared.closed_files})
     res.end_time = now()
     return res
 

@@ -70,6 +70,9 @@ class Staged:
     schema: T.StructType
     rows: int
     metrics: dict
+    files: tuple[str, ...] = ()
+    file_rows: dict = field(default_factory=dict)
+    keep: tuple[str, ...] = ()
 
 
 def one_row(spark: SparkSession, values: tuple, schema: T.StructType) -> DataFrame:
@@ -161,10 +164,12 @@ class TableStore:
             raise TableNotFound(f"table {name} does not exist")
         return self.read_commit(c)
 
-    def read_commit(self, c: Commit) -> DataFrame:
-        if not c.files:
+    def read_commit(self, c: Commit, files: tuple[str, ...] | list[str] | None = None) -> DataFrame:
+        """Rows of a committed version, or of some of its data folders."""
+        chosen = c.files if files is None else tuple(files)
+        if not chosen:
             return self.spark.createDataFrame([], c.schema)
-        return self.spark.read.schema(c.schema).parquet(*c.files)
+        return self.spark.read.schema(c.schema).parquet(*chosen)
 
     def has_token(self, name: str, token: str) -> bool:
         """Whether a commit carrying this idempotency token exists."""
@@ -225,33 +230,58 @@ class TableStore:
         kind: str = "replace",
         metrics: dict[str, Column] | None = None,
         drop: tuple[str, ...] | list[str] = (),
+        keep: tuple[str, ...] | list[str] = (),
+        split: str | None = None,
+        split_values: tuple[str, ...] | list[str] = (),
     ) -> Staged:
         """Write ``df`` as a new, not yet visible data folder of the table.
 
         ``metrics`` are aggregate expressions observed while the data is written, so
         counts cost no extra pass; ``rows`` is always observed.  ``drop`` names helper
-        columns that the metrics read but the table does not keep.
+        columns that the metrics read but the table does not keep.  A replacement may
+        ``keep`` data folders of the current version that hold rows it leaves
+        unchanged, so they are not rewritten.  With ``split``, rows are written to one
+        sub-folder per value of that text column (one of ``split_values``) in the same
+        job, and the column itself is not stored.
         """
         if kind not in ("replace", "append"):
             raise ValueError("kind must be 'replace' or 'append'")
         base = self.state(name)
+        keep = tuple(keep)
+        if keep and (base is None or not set(keep) <= set(base.files)):
+            raise ValueError(f"kept folders of {name} must belong to its current version")
         obs = Observation(f"write_{uuid.uuid4().hex}")
         exprs = [F.count(F.lit(1)).alias("rows")] + [e.alias(k) for k, e in (metrics or {}).items()]
+        if split:
+            exprs += [F.count_if(F.col(split) == F.lit(v)).alias(f"_split_{v}") for v in split_values]
         df = df.observe(obs, *exprs)
         if drop:
             df = df.drop(*drop)
         if kind == "append" and base is not None:
             have = [(f.name, f.dataType) for f in base.schema.fields]
-            new = [(f.name, f.dataType) for f in df.schema.fields]
+            new = [(f.name, f.dataType) for f in df.schema.fields if f.name != split]
             if [n for n, _ in have] != [n for n, _ in new]:
                 raise ValueError(f"append to {name}: columns {df.columns} differ from {base.schema.fieldNames()}")
-            df = df.select(*[F.col(f"`{n}`").cast(t) for n, t in have])
+            df = df.select(*[F.col(f"`{n}`").cast(t) for n, t in have], *([F.col(split)] if split else []))
         write_id = uuid.uuid4().hex
         data = f"{self.path(name)}/data-{write_id}"
         self._data_ids(name).add(write_id)
-        df.write.mode("errorifexists").parquet(data)
-        got = obs.get
-        return Staged(name, kind, write_id, data, base, df.schema, int(got.get("rows", 0)), dict(got))
+        if split:
+            df.write.mode("errorifexists").partitionBy(split).parquet(data)
+        else:
+            df.write.mode("errorifexists").parquet(data)
+        got = dict(obs.get)
+        rows = int(got.get("rows", 0))
+        if split:
+            counts = {v: int(got.pop(f"_split_{v}", 0)) for v in split_values}
+            if sum(counts.values()) != rows:
+                raise ValueError(f"split column {split} holds values outside {list(split_values)}")
+            file_rows = {f"{data}/{split}={v}": n for v, n in counts.items() if n > 0}
+            schema = T.StructType([f for f in df.schema.fields if f.name != split])
+        else:
+            file_rows = {data: rows}
+            schema = df.schema
+        return Staged(name, kind, write_id, data, base, schema, rows, got, tuple(file_rows), file_rows, keep)
 
     def commit(self, staged: Staged, token: str | None = None, meta: dict | None = None) -> Commit:
         """Make a staged write visible as the next version of its table."""
@@ -260,25 +290,32 @@ class TableStore:
         version = (last[-1]["version"] + 1) if last else 0
         if (cur.version if cur else None) != (staged.base.version if staged.base else None):
             raise RuntimeError(f"{staged.table} changed since the write was staged; stage it again")
+        known = dict(cur.meta.get("file_rows", {})) if cur else {}
         if staged.kind == "append" and cur is not None:
-            files = (*cur.files, staged.data)
+            files = (*cur.files, *staged.files)
             rows = cur.rows + staged.rows
             schema = cur.schema
+            file_rows = {**known, **staged.file_rows}
         else:
-            files = (staged.data,)
-            rows = staged.rows
+            files = (*staged.keep, *staged.files)
+            missing = [f for f in staged.keep if f not in known]
+            if missing:
+                raise ValueError(f"row counts of kept folders {missing} are unknown")
+            rows = sum(known[f] for f in staged.keep) + staged.rows
             schema = staged.schema
+            file_rows = {**{f: known[f] for f in staged.keep}, **staged.file_rows}
         meta = dict(meta or {})
         others = [w for w in self.pending(staged.table) if w != staged.write_id]
         aside = list(dict.fromkeys([*self._abandoned.pop(staged.table, []), *others]))
         if aside:
             meta["abandoned"] = aside
+        meta["file_rows"] = file_rows
         rec = [(version, staged.kind, list(files), schema.json(), rows, staged.write_id, token,
                 json.dumps(meta, default=str), _now())]
         (one_row(self.spark, rec[0], _LOG_SCHEMA).coalesce(1).write.mode("errorifexists")
          .json(f"{self.path(staged.table)}/_log/{version:020d}"))
         self._log(staged.table).append(dict(zip(_LOG_SCHEMA.fieldNames(), rec[0])))
-        return Commit(version, staged.kind, files, schema, rows, staged.write_id, token, meta or {})
+        return Commit(version, staged.kind, files, schema, rows, staged.write_id, token, meta)
 
     def replace(self, name: str, df: DataFrame, metrics: dict[str, Column] | None = None,
                 token: str | None = None, meta: dict | None = None) -> tuple[Commit, dict]:

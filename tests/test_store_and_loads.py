@@ -151,3 +151,17 @@ def test_gold_upsert_laws(spark, first, second):
         if r["Current_Record_Flag"] == 0:
             nxt = [x for x in rows if x["id"] == r["id"] and x["ELT_VALID_FROM"] == r["ELT_VALID_TO"]]
             assert len(nxt) == 1
+
+
+def test_closed_history_is_kept_not_rewritten(spark, store):
+    load_silver(store, feed(spark, [(1, "a", "20240101"), (2, "b", "20240101")]), "silver.c", ["id"], "d")
+    load_silver(store, feed(spark, [(1, "x", "20240102")]), "silver.c", ["id"], "d")
+    second = store.state("silver.c")
+    closed = second.meta["closed_files"]
+    assert len(closed) == 1 and closed[0] in second.files
+    load_silver(store, feed(spark, [(1, "y", "20240103"), (2, "z", "20240103")]), "silver.c", ["id"], "d")
+    third = store.state("silver.c")
+    assert closed[0] in third.files and len(third.meta["closed_files"]) == 2
+    rows = sorted((r["name"], r["Current_Record_Flag"]) for r in store.read("silver.c").collect())
+    assert rows == [("a", 0), ("b", 0), ("x", 0), ("y", 1), ("z", 1)]
+    assert third.rows == 5
