@@ -23,7 +23,7 @@ from strata.plans.runlog import (
     new_run_id,
     now,
 )
-from strata.plans.silver import parse_keys
+from strata.plans.silver import SEGMENT, parse_keys
 from strata.sources.store import TableNotFound, TableStore
 
 
@@ -92,7 +92,9 @@ def load_scd2_dimension(
     unique_first: bool = False,
 ) -> LoadResult:
     """Gold type-2 dimension: the first run copies staging; later runs close changed
-    versions and insert new ones in one replacement of the table.  Staging must match
+    versions and insert new ones in one replacement of the table.  Closed versions are
+    kept in segments of their own and never rewritten; each run reads and writes only
+    the current versions, staging and the versions it closes.  Staging must match
     the dimension's column names and order and hold each natural key once (checked on
     the first run too with ``unique_first``)."""
     start = now()
@@ -112,12 +114,16 @@ def load_scd2_dimension(
                     raise ValueError(f"staging holds a natural key {keys} more than once")
             store.replace(target, stg)
         else:
-            merged = scd2_upsert(store.read(target), stg, keys, cols, with_action=True)
-            staged = store.stage(target, merged, "replace", metrics={
+            state = store.state(target)
+            kept = list(state.meta.get("closed_files", []))
+            current = store.read_commit(state, [f for f in state.files if f not in kept])
+            merged = scd2_upsert(current, stg, keys, cols, with_action=True)
+            segment = F.when(F.col(ACTION).isin("history", "close"), F.lit("closed")).otherwise(F.lit("current"))
+            staged = store.stage(target, merged.withColumn(SEGMENT, segment), "replace", metrics={
                 "closed": F.count_if(F.col(ACTION) == "close"),
                 "inserted": F.count_if(F.col(ACTION) == "insert"),
-            }, drop=[ACTION])
-            store.commit(staged)
+            }, drop=[ACTION], keep=kept, split=SEGMENT, split_values=("closed", "current"))
+            store.commit(staged, meta={"closed_files": kept + [f for f in staged.files if f.endswith(f"{SEGMENT}=closed")]})
             m = staged.metrics
             closed, inserted = int(m["closed"]), int(m["inserted"])
     except Exception as exc:
