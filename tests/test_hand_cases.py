@@ -241,3 +241,20 @@ def test_normalize_types_hex_and_drops(spark):
     df = spark.createDataFrame([(1, bytearray(b"\x0a\xff"), "n", "x")], "k int, rv binary, note string, geo string")
     out = normalize_types(df, {"note": "ntext", "geo": "geography"})
     assert out.columns == ["k", "rv_Hex", "note"] and out.first()["rv_Hex"] == "0AFF"
+
+
+def test_refresh_date_dim_replaces_only_its_range(spark, store):
+    from strata.plans.dates import refresh_date_dim
+
+    refresh_date_dim(store, "gold.d", D(2024, 1, 1), D(2024, 1, 10))
+    out = refresh_date_dim(store, "gold.d", D(2024, 1, 5), D(2024, 1, 20))
+    days = sorted(r["Date"] for r in out.collect())
+    assert days == [D(2024, 1, 1) + dt.timedelta(days=i) for i in range(20)]
+
+
+def test_new_rows_by_hash_both_strategies_agree(spark):
+    target = spark.createDataFrame([(i, f"h{i % 7}") for i in range(50)], "k long, ELT_SCD_HASH string")
+    source = spark.createDataFrame([(i, f"h{i % 11}") for i in range(40)] + [(99, None)], "k long, ELT_SCD_HASH string")
+    a = sorted(new_rows_by_hash(target, source).collect(), key=repr)
+    b = sorted(new_rows_by_hash(target, source, broadcast_limit=None).collect(), key=repr)
+    assert a == b and len(a) == 13
