@@ -48,6 +48,24 @@ def filter_after_watermark(
     return df.filter(cond)
 
 
+def filter_on_day(df: DataFrame, col: str, day: dt.date, fmt: str = LOAD_DATE_FORMAT) -> DataFrame:
+    """Rows whose load date is ``day``.  The comparison is on the stored column (date,
+    timestamp range or ``yyyyMMdd`` text), so it reaches the Parquet scan and row groups
+    of other days are skipped."""
+    dtype = df.schema[col].dataType
+    c = F.col(f"`{col}`")
+    if isinstance(dtype, T.DateType):
+        return df.filter(c == F.lit(day))
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        lo = dt.datetime.combine(day, dt.time())
+        hi = lo + dt.timedelta(days=1)
+        return df.filter((c >= F.lit(lo).cast(dtype)) & (c < F.lit(hi).cast(dtype)))
+    cond = load_date(df, col, fmt) == F.lit(day)
+    if isinstance(dtype, T.StringType) and fmt == LOAD_DATE_FORMAT:
+        cond = (c == F.lit(day.strftime("%Y%m%d"))) & cond
+    return df.filter(cond)
+
+
 # Reference SQL (DuckDB) for the watermark over the unit status feed.
 HIGH_WATERMARK_SQL = """
 SELECT max(strptime(ELT_Load_Date_CST, '%Y%m%d')::DATE) AS watermark,

@@ -107,8 +107,10 @@ def prepare_silver(
     null_safe: bool = False,
     token: str | None = None,
     cols: Scd2Columns = DEFAULT_SCD2,
+    check_empty: bool = True,
 ) -> PreparedSilver:
-    """Compute and stage one run's new silver state; raises on bad input."""
+    """Compute and stage one run's new silver state; raises on bad input.  Callers that
+    know the batch holds rows after the watermark may skip the emptiness check."""
     start = now()
     keys = parse_keys(keys)
     name = table_name or target
@@ -127,7 +129,7 @@ def prepare_silver(
     if missing:
         raise ValueError(f"key columns {missing} are not in the source")
     batch = bronze if first else filter_after_watermark(bronze, load_col, before, fmt)
-    if batch.isEmpty():
+    if check_empty and batch.isEmpty():
         rows = state.rows if state else 0
         res = SilverResult("Success", 0, rows, _midnight(before), name, "", start, now(), target, abandoned,
                            rows_before=rows)
@@ -196,6 +198,7 @@ def load_silver(
     token: str | None = None,
     cols: Scd2Columns = DEFAULT_SCD2,
     raise_errors: bool = False,
+    check_empty: bool = True,
 ) -> SilverResult:
     """One incremental bronze-to-silver run.  Failures come back as a ``Failure`` result
     holding the previous watermark (or are raised with ``raise_errors``).
@@ -208,7 +211,7 @@ def load_silver(
     start = now()
     try:
         prepared = prepare_silver(store, bronze, target, keys, load_col, fmt, table_name, duplicates,
-                                  null_safe, token, cols)
+                                  null_safe, token, cols, check_empty)
         res = commit_silver(store, prepared)
         res.start_time = start
         return res
@@ -238,20 +241,22 @@ def replay_silver(
 
     Each run's batch is that date's rows, and silver is replaced after each date.  The
     dates still to load are those after the silver watermark, so a replay stopped
-    midway resumes from the last completed date.  Only the list of distinct dates
-    reaches the driver.
+    midway resumes from the last completed date.  Each day's rows are selected with a
+    filter on the stored load-date column, which reaches the Parquet scan, so a bronze
+    landed by day is not rescanned in full for every date.  Only the list of distinct
+    dates reaches the driver.
     """
     from strata.functions.dates import load_date
+    from strata.operators.incremental import filter_on_day
 
-    d = load_date(bronze, load_col, fmt)
-    keyed = bronze.withColumn("_replay_day", d)
     done = silver_watermark(store, target, cols)
-    days_df = keyed.select("_replay_day").where(F.col("_replay_day").isNotNull()).distinct()
+    days_df = bronze.select(load_date(bronze, load_col, fmt).alias("d")).where(F.col("d").isNotNull()).distinct()
     if done is not None:
-        days_df = days_df.where(F.col("_replay_day") > F.lit(done))
+        days_df = days_df.where(F.col("d") > F.lit(done))
     days = sorted(r[0] for r in days_df.collect())
     results = []
     for day in days:
-        batch = keyed.filter(F.col("_replay_day") == F.lit(day)).drop("_replay_day")
-        results.append(load_silver(store, batch, target, keys, load_col, fmt, cols=cols, raise_errors=True, **kwargs))
+        batch = filter_on_day(bronze, load_col, day, fmt)
+        results.append(load_silver(store, batch, target, keys, load_col, fmt, cols=cols, raise_errors=True,
+                                   check_empty=False, **kwargs))
     return results
