@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 
 def _c(name: str) -> Column:
@@ -60,14 +60,26 @@ def fill_period_bounds(
     """Fill a missing start from the group's earliest ``from_col`` and a missing
     duration with the days from that start to ``end_col``, or to the group's latest
     ``to_col`` when the end is missing.  Negative durations stay; the end column is not
-    changed.  The window has no ordering, so each group is one aggregate pass."""
-    w = Window.partitionBy(*[_c(p) for p in partition_by])
-    lo = F.min(_c(from_col)).over(w)
-    hi = F.max(_c(to_col)).over(w)
-    start = F.coalesce(_c(start_col), lo)
-    end = F.coalesce(_c(end_col), hi)
+    changed.
+
+    The group bounds are a partial aggregate joined back on the group keys (NULL keys
+    form a group, as in a window), so a group holding a large share of the rows is
+    combined map-side instead of being buffered in one task.
+    """
+    names = [f"_g{i}" for i in range(len(partition_by))]
+    bounds = df.groupBy(*[_c(p).alias(n) for p, n in zip(partition_by, names)]).agg(
+        F.min(_c(from_col)).alias("_lo"), F.max(_c(to_col)).alias("_hi")
+    )
+    cond = None
+    for p, n in zip(partition_by, names):
+        eq = _c(p).eqNullSafe(F.col(n))
+        cond = eq if cond is None else cond & eq
+    j = df.join(bounds, cond, "left")
+    start = F.coalesce(_c(start_col), F.col("_lo"))
+    end = F.coalesce(_c(end_col), F.col("_hi"))
     duration = F.coalesce(_c(duration_col), F.datediff(end, start))
-    return df.withColumns({start_out or start_col: start, duration_out or duration_col: duration.cast("int")})
+    out = j.withColumns({start_out or start_col: start, duration_out or duration_col: duration.cast("int")})
+    return out.drop(*names, "_lo", "_hi")
 
 
 def with_occupancy_measures(

@@ -260,3 +260,18 @@ def replay_silver(
         results.append(load_silver(store, batch, target, keys, load_col, fmt, cols=cols, raise_errors=True,
                                    check_empty=False, **kwargs))
     return results
+
+
+def compact_history(store: TableStore, target: str, cols: Scd2Columns = DEFAULT_SCD2) -> None:
+    """Rewrite a type-2 table whose closed segments have piled up into one closed and
+    one current segment (same rows), keeping its watermark."""
+    state = store.state(target)
+    if state is None:
+        return
+    rows = store.read_commit(state)
+    segment = F.when(F.coalesce(F.col(cols.current) == 1, F.lit(False)), F.lit("current")).otherwise(F.lit("closed"))
+    staged = store.stage(target, rows.withColumn(SEGMENT, segment), "replace", split=SEGMENT,
+                         split_values=("closed", "current"))
+    meta = {k: v for k, v in state.meta.items() if k in ("watermark",)}
+    meta["closed_files"] = [f for f in staged.files if f.endswith(f"{SEGMENT}=closed")]
+    store.commit(staged, meta=meta)

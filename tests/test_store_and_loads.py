@@ -165,3 +165,18 @@ def test_closed_history_is_kept_not_rewritten(spark, store):
     rows = sorted((r["name"], r["Current_Record_Flag"]) for r in store.read("silver.c").collect())
     assert rows == [("a", 0), ("b", 0), ("x", 0), ("y", 1), ("z", 1)]
     assert third.rows == 5
+
+
+def test_compaction_keeps_rows_and_watermark(spark, store):
+    from strata.plans.silver import compact_history, silver_watermark
+
+    for i, name in enumerate("abcd"):
+        load_silver(store, feed(spark, [(1, name, f"2024010{i + 1}")]), "silver.z", ["id"], "d")
+    before = sorted(store.read("silver.z").collect())
+    compact_history(store, "silver.z")
+    state = store.state("silver.z")
+    assert len(state.files) == 2 and len(state.meta["closed_files"]) == 1
+    assert sorted(store.read("silver.z").collect()) == before
+    assert silver_watermark(store, "silver.z") == dt.date(2024, 1, 4)
+    load_silver(store, feed(spark, [(1, "e", "20240105")]), "silver.z", ["id"], "d")
+    assert store.read("silver.z").count() == 5
