@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
-from pyspark.sql import types as T
 
 # Planning defaults of the change-volume estimate: percent of rows changed per day,
 # bytes per changed row and change-log overhead factor.

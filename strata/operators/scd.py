@@ -15,7 +15,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, functions as F
-from pyspark.sql import types as T
 
 from strata.config import DEFAULT_SCD2, OPEN_END, Scd2Columns
 from strata.functions.dates import LOAD_DATE_FORMAT, load_date
