@@ -198,7 +198,8 @@ class TableStore:
         if name not in self._written:
             try:
                 listed = (
-                    self.spark.read.format("binaryFile").load(self.path(name) + "/data-*/*.parquet")
+                    self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+                    .option("pathGlobFilter", "*.parquet").load(self.path(name) + "/data-*")
                     .select(F.regexp_extract("path", r"/data-([0-9a-f]+)/", 1).alias("w")).distinct().collect()
                 )
                 ids = {r["w"] for r in listed if r["w"]}

@@ -180,3 +180,12 @@ def test_compaction_keeps_rows_and_watermark(spark, store):
     assert silver_watermark(store, "silver.z") == dt.date(2024, 1, 4)
     load_silver(store, feed(spark, [(1, "e", "20240105")]), "silver.z", ["id"], "d")
     assert store.read("silver.z").count() == 5
+
+
+def test_stopped_segmented_run_is_found_after_a_restart(spark, store):
+    load_silver(store, feed(spark, [(1, "a", "20240101")]), "silver.s", ["id"], "d")
+    prepare_silver(store, feed(spark, [(1, "b", "20240102")]), "silver.s", ["id"], "d")
+    fresh = TableStore(spark, store.root)
+    assert len(fresh.pending("silver.s")) == 1
+    r = load_silver(fresh, feed(spark, [(1, "b", "20240102")]), "silver.s", ["id"], "d")
+    assert len(r.abandoned) == 1 and fresh.read("silver.s").count() == 2
