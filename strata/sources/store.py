@@ -158,9 +158,13 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self.state(name) is not None
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, missing_ok: bool = False) -> DataFrame | None:
+        """The table's latest version.  A missing table raises ``TableNotFound``, or
+        gives None with ``missing_ok`` (a load then knows it is the first one)."""
         c = self.state(name)
         if c is None:
+            if missing_ok:
+                return None
             raise TableNotFound(f"table {name} does not exist")
         return self.read_commit(c)
 

@@ -64,6 +64,7 @@ def test_drop_and_listing(spark, store):
     assert store.tables("ns") == ["sf_a", "sfxb"]
     with pytest.raises(TableNotFound):
         store.read("ns.gone")
+    assert store.read("ns.gone", missing_ok=True) is None
 
 
 def test_silver_first_load_empty_batch_and_failure(spark, store):
