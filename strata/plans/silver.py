@@ -227,6 +227,72 @@ def load_silver(
                             str(exc) or type(exc).__name__, start, now(), target)
 
 
+def _replay_in_one_pass(store: TableStore, bronze: DataFrame, target: str, keys: list[str], load_col: str,
+                        fmt: str, cols: Scd2Columns, name: str) -> list[SilverResult]:
+    """Every day's silver state of a backfill from no table, computed in one job.
+
+    A row delivered on day p for a key whose next delivery is day n is current in the
+    states of days p..n-1 and is closed on day n once per row of day n with another
+    hash; rows of a NULL key stay current.  The states are written partitioned by day
+    and segment (current rows of each day, closed copies made on each day), then one
+    version per day is committed over that day's current folder and the closed folders
+    up to it, so the table is still replaced after each date."""
+    from pyspark.sql import Window
+
+    start = now()
+    vf, h = cols.valid_from, cols.hash
+    rows = decorate(bronze, keys, load_col, fmt, cols=cols).filter(F.col(vf).isNotNull())
+    names = rows.columns
+    per_day = {r[0]: r[1] for r in rows.groupBy(vf).count().collect()}
+    days = sorted(per_day)
+    if not days:
+        return []
+    present = F.lit(True)
+    for k in keys:
+        present = present & F.col(f"`{k}`").isNotNull()
+    keyed = rows.filter(present)
+    deliveries = keyed.select(*keys, vf).distinct()
+    nxt = deliveries.withColumn("_nd", F.lead(vf).over(Window.partitionBy(*keys).orderBy(vf)))
+    with_nd = keyed.join(nxt, [*keys, vf], "left").select(*names, "_nd")
+    loose = rows.filter(~present).withColumn("_nd", F.lit(None).cast("date"))
+    run_days = F.array(*[F.lit(d) for d in days])
+    current = with_nd.unionByName(loose).select(
+        *names,
+        F.explode(F.filter(run_days, lambda x: (x >= F.col(vf)) & (F.col("_nd").isNull() | (x < F.col("_nd")))))
+        .alias("strata_day"),
+        F.lit("current").alias(SEGMENT),
+    )
+    counts = keyed.groupBy(*[F.col(k).alias(f"_c{i}") for i, k in enumerate(keys)],
+                           F.col(vf).alias("_cd"), F.col(h).alias("_ch")).agg(F.count(F.lit(1)).alias("_cn"))
+    cond = F.col("_cd") == F.col("_nd")
+    for i, k in enumerate(keys):
+        cond = cond & (F.col(k) == F.col(f"_c{i}"))
+    pairs = with_nd.filter(F.col("_nd").isNotNull()).join(counts, cond).filter(F.col("_ch") != F.col(h))
+    closed = pairs.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), F.col("_cn").cast("int")))).select(
+        *[(F.date_add(F.col(vf), 1).alias(n) if n == cols.valid_to
+           else F.lit(0).cast(rows.schema[n].dataType).alias(n) if n == cols.current else F.col(n)) for n in names],
+        F.col("_nd").alias("strata_day"),
+        F.lit("closed").alias(SEGMENT),
+    )
+    write_id, data = store.write_folder(target, current.unionByName(closed), ["strata_day", SEGMENT])
+    sizes = {}
+    for r in store.spark.read.parquet(data).groupBy("strata_day", SEGMENT).count().collect():
+        sizes[(r[0], r[1])] = r[2]
+    schema = rows.schema
+    results, closed_upto, file_rows = [], [], {}
+    for d in days:
+        if sizes.get((d, "closed")):
+            folder = f"{data}/strata_day={d.isoformat()}/{SEGMENT}=closed"
+            closed_upto.append(folder)
+            file_rows[folder] = sizes[(d, "closed")]
+        cur = f"{data}/strata_day={d.isoformat()}/{SEGMENT}=current"
+        file_rows[cur] = sizes.get((d, "current"), 0)
+        c = store.commit_folders(target, write_id, [*closed_upto, cur], file_rows, schema,
+                                 {"watermark": d.isoformat(), "closed_files": list(closed_upto)})
+        results.append(SilverResult("Success", per_day[d], c.rows, _midnight(d), name, "", start, now(), target))
+    return results
+
+
 def replay_silver(
     store: TableStore,
     bronze: DataFrame,
@@ -235,20 +301,27 @@ def replay_silver(
     load_col: str,
     fmt: str = LOAD_DATE_FORMAT,
     cols: Scd2Columns = DEFAULT_SCD2,
+    one_pass: bool = True,
     **kwargs,
 ) -> list[SilverResult]:
     """Backfill: one silver run per distinct non-NULL load date, oldest first.
 
-    Each run's batch is that date's rows, and silver is replaced after each date.  The
-    dates still to load are those after the silver watermark, so a replay stopped
-    midway resumes from the last completed date.  Each day's rows are selected with a
-    filter on the stored load-date column, which reaches the Parquet scan, so a bronze
-    landed by day is not rescanned in full for every date.  Only the list of distinct
-    dates reaches the driver.
+    Each run's batch is that date's rows, and silver is replaced after each date.  From
+    no table, every day's state is computed in one job and committed day by day; runs
+    are deterministic, so grouping them into one job gives the same states.  The dates
+    still to load are those after the silver watermark, so a backfill stopped midway
+    resumes from the last completed date with one run per remaining date; each day's
+    rows are then selected with a filter on the stored load-date column, which reaches
+    the Parquet scan.  Only the list of distinct dates reaches the driver.
     """
     from strata.functions.dates import load_date
     from strata.operators.incremental import filter_on_day
 
+    key_list = parse_keys(keys)
+    plain = not kwargs.get("duplicates", "keep") != "keep" and not kwargs.get("null_safe")
+    if one_pass and plain and key_list and store.state(target) is None:
+        return _replay_in_one_pass(store, bronze, target, key_list, load_col, fmt, cols,
+                                   kwargs.get("table_name") or target)
     done = silver_watermark(store, target, cols)
     days_df = bronze.select(load_date(bronze, load_col, fmt).alias("d")).where(F.col("d").isNotNull()).distinct()
     if done is not None:
@@ -260,18 +333,3 @@ def replay_silver(
         results.append(load_silver(store, batch, target, keys, load_col, fmt, cols=cols, raise_errors=True,
                                    check_empty=False, **kwargs))
     return results
-
-
-def compact_history(store: TableStore, target: str, cols: Scd2Columns = DEFAULT_SCD2) -> None:
-    """Rewrite a type-2 table whose closed segments have piled up into one closed and
-    one current segment (same rows), keeping its watermark."""
-    state = store.state(target)
-    if state is None:
-        return
-    rows = store.read_commit(state)
-    segment = F.when(F.coalesce(F.col(cols.current) == 1, F.lit(False)), F.lit("current")).otherwise(F.lit("closed"))
-    staged = store.stage(target, rows.withColumn(SEGMENT, segment), "replace", split=SEGMENT,
-                         split_values=("closed", "current"))
-    meta = {k: v for k, v in state.meta.items() if k in ("watermark",)}
-    meta["closed_files"] = [f for f in staged.files if f.endswith(f"{SEGMENT}=closed")]
-    store.commit(staged, meta=meta)

@@ -322,6 +322,32 @@ class TableStore:
         self._log(staged.table).append(dict(zip(_LOG_SCHEMA.fieldNames(), rec[0])))
         return Commit(version, staged.kind, files, schema, rows, staged.write_id, token, meta)
 
+    def write_folder(self, name: str, df: DataFrame, partition_by: list[str]) -> tuple[str, str]:
+        """Write ``df`` as one invisible data folder of the table, partitioned by the given
+        columns; returns its write id and path.  Versions are committed over its
+        sub-folders with ``commit_folders``."""
+        write_id = uuid.uuid4().hex
+        data = f"{self.path(name)}/data-{write_id}"
+        self._data_ids(name).add(write_id)
+        df.write.mode("errorifexists").partitionBy(*partition_by).parquet(data)
+        return write_id, data
+
+    def commit_folders(self, name: str, write_id: str, folders: list[str], file_rows: dict,
+                       schema: T.StructType, meta: dict | None = None) -> Commit:
+        """Commit a version made of data folders this store wrote (all of one write, or
+        kept from the current version), with their known row counts."""
+        last = self._log(name)
+        version = (last[-1]["version"] + 1) if last else 0
+        meta = dict(meta or {})
+        meta["file_rows"] = {f: file_rows[f] for f in folders}
+        rows = sum(meta["file_rows"].values())
+        rec = (version, "replace", list(folders), schema.json(), rows, write_id, None,
+               json.dumps(meta, default=str), _now())
+        (one_row(self.spark, rec, _LOG_SCHEMA).coalesce(1).write.mode("errorifexists")
+         .json(f"{self.path(name)}/_log/{version:020d}"))
+        self._log(name).append(dict(zip(_LOG_SCHEMA.fieldNames(), rec)))
+        return Commit(version, "replace", tuple(folders), schema, rows, write_id, None, meta)
+
     def replace(self, name: str, df: DataFrame, metrics: dict[str, Column] | None = None,
                 token: str | None = None, meta: dict | None = None) -> tuple[Commit, dict]:
         """Replace data and schema of a table with ``df`` (which may read the table)."""

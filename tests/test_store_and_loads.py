@@ -190,3 +190,21 @@ def test_stopped_segmented_run_is_found_after_a_restart(spark, store):
     assert len(fresh.pending("silver.s")) == 1
     r = load_silver(fresh, feed(spark, [(1, "b", "20240102")]), "silver.s", ["id"], "d")
     assert len(r.abandoned) == 1 and fresh.read("silver.s").count() == 2
+
+
+def test_one_pass_replay_equals_day_by_day_runs(spark, store):
+    rows = feed(spark, [
+        (1, "a", "20240101"), (1, "a", "20240101"), (1, "b", "20240103"), (1, "b", "20240105"),
+        (1, "c", "20240105"), (2, "x", "20240102"), (2, "y", "20240102"), (2, "x", "20240104"),
+        (None, "n", "20240101"), (None, "m", "20240103"), (3, "z", None), (4, "q", "20240105"),
+    ])
+    one = replay_silver(store, rows, "silver.one", ["id"], "d")
+    steps = replay_silver(store, rows, "silver.steps", ["id"], "d", one_pass=False)
+    assert [(r.batch_rows, r.table_rows, r.elt_load_time) for r in one] == [
+        (r.batch_rows, r.table_rows, r.elt_load_time) for r in steps]
+    assert sorted(store.read("silver.one").collect(), key=repr) == sorted(store.read("silver.steps").collect(), key=repr)
+    assert len(store.history("silver.one")) == 5
+    more = feed(spark, [(1, "d", "20240106")])
+    load_silver(store, more, "silver.one", ["id"], "d")
+    load_silver(store, more, "silver.steps", ["id"], "d")
+    assert sorted(store.read("silver.one").collect(), key=repr) == sorted(store.read("silver.steps").collect(), key=repr)
