@@ -271,3 +271,17 @@ SELECT {', '.join('h.' + c.strip() for c in _SILVER_COLS.split(','))}, h.ELT_SCD
 FROM r h JOIN nx ON h.status_key = nx.status_key AND h.ELT_VALID_FROM = nx.d
 JOIN r b ON b.status_key = h.status_key AND b.ELT_VALID_FROM = nx.nd AND b.ELT_SCD_HASH <> h.ELT_SCD_HASH
 """
+
+
+def silver_storage_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """File health of the status silver table after a backfill (one closed segment per
+    day) and again after compacting its history, from the files of each version."""
+    from strata.operators.profile import file_health, file_inventory
+    from strata.plans.silver import compact_history
+
+    store = job_store(spark, "storage_health")
+    replay_silver(store, bronze(spark, data_dir), SILVER, KEYS, LOAD_COL, table_name=FEED)
+    before = store.state(SILVER).files
+    compact_history(store, SILVER)
+    after = store.state(SILVER).files
+    return file_health(file_inventory(spark, {SILVER: before, f"{SILVER} compacted": after}))

@@ -82,14 +82,15 @@ def file_health(files: DataFrame, table_col: str = "table", length_col: str = "l
     )
 
 
-def file_inventory(spark: SparkSession, tables: Mapping[str, str]) -> DataFrame:
-    """``(table, path, length)`` of the data files below each table folder, listed by
-    the ``binaryFile`` source without reading file contents."""
+def file_inventory(spark: SparkSession, tables: Mapping[str, str | Sequence[str]]) -> DataFrame:
+    """``(table, path, length)`` of the Parquet files below each table's folder (or
+    folders), listed by the ``binaryFile`` source without reading file contents."""
     parts = []
-    for name, path in tables.items():
+    for name, paths in tables.items():
+        folders = [paths] if isinstance(paths, str) else list(paths)
         listed = (
             spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-            .option("pathGlobFilter", "*.parquet").load(path)
+            .option("pathGlobFilter", "*.parquet").load(folders)
             .select(F.lit(name).alias("table"), F.col("path"), F.col("length"))
         )
         parts.append(listed)

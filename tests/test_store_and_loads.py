@@ -208,3 +208,18 @@ def test_one_pass_replay_equals_day_by_day_runs(spark, store):
     load_silver(store, more, "silver.one", ["id"], "d")
     load_silver(store, more, "silver.steps", ["id"], "d")
     assert sorted(store.read("silver.one").collect(), key=repr) == sorted(store.read("silver.steps").collect(), key=repr)
+
+
+def test_file_inventory_of_a_version(spark, store):
+    from strata.operators.profile import file_health, file_inventory
+    from strata.plans.silver import compact_history
+
+    for i in range(1, 7):
+        load_silver(store, feed(spark, [(1, f"v{i}", f"2024010{i}"), (2, f"w{i}", f"2024010{i}")]), "silver.f", ["id"], "d")
+    before = store.state("silver.f").files
+    compact_history(store, "silver.f")
+    after = store.state("silver.f").files
+    inv = file_inventory(spark, {"before": before, "after": after})
+    counts = {r["table"]: r["num_files"] for r in file_health(inv).collect()}
+    assert counts["after"] < counts["before"]
+    assert inv.filter("table = 'after'").count() == counts["after"]
