@@ -258,3 +258,24 @@ def test_new_rows_by_hash_both_strategies_agree(spark):
     a = sorted(new_rows_by_hash(target, source).collect(), key=repr)
     b = sorted(new_rows_by_hash(target, source, broadcast_limit=None).collect(), key=repr)
     assert a == b and len(a) == 13
+
+
+def test_watermark_and_snapshot_on_empty_or_null_dates(spark):
+    from strata.operators.incremental import filter_after_watermark, high_watermark
+    from strata.operators.snapshot import latest_snapshot
+
+    nulls = spark.createDataFrame([(1, None), (2, None)], "k int, d string")
+    assert high_watermark(nulls, "d").first().asDict() == {"watermark": None, "rows": 2}
+    assert high_watermark(nulls.limit(0), "d").first().asDict() == {"watermark": None, "rows": 0}
+    assert filter_after_watermark(nulls, "d", None).count() == 2
+    assert filter_after_watermark(nulls, "d", D(2024, 1, 1)).count() == 0
+    dated = spark.createDataFrame([(1, None), (2, None)], "k int, load_date date")
+    assert latest_snapshot(dated, "load_date").count() == 0
+    assert latest_snapshot(dated.limit(0), "load_date").count() == 0
+
+
+def test_normalize_types_image_and_user_types(spark):
+    df = spark.createDataFrame([(1, bytearray(b"\x01"), "t", None)], "k int, pic binary, legacy string, rv binary")
+    out = normalize_types(df, {"pic": "image", "legacy": "text", "k": "MyIdType"}, user_types=["myidtype"])
+    assert out.columns == ["pic", "legacy", "rv_Hex"]
+    assert out.first()["rv_Hex"] is None and bytes(out.first()["pic"]) == b"\x01"
