@@ -66,7 +66,8 @@ def exact_duplicates(docs: DataFrame, state: str | None = None, id_col: str = "d
     found = digests.join(groups, "digest")
 
     repeated = found.filter("group_size > 1").select("doc_id", "digest")
-    bodies = texts.join(repeated, "doc_id").select("doc_id", "digest", without_space(F.col("text")).alias("body"), F.length("text").alias("n_points"))
+    # Repeated documents grow with the corpus, so they are merged, never broadcast.
+    bodies = texts.hint("merge").join(repeated, "doc_id").select("doc_id", "digest", without_space(F.col("text")).alias("body"), F.length("text").alias("n_points"))
     differ = bodies.groupBy("digest").agg(F.min("body").alias("low"), F.max("body").alias("high")).filter("low <> high").select("digest")
     differ = written(differ, "collisions")
     columns = ["doc_id", "keep_id", "group_size", "digest"]

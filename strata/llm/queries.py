@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.exact_duplicates import exact_duplicates
 from strata.llm.mixing import mix_sources
 from strata.llm.near_duplicates import near_duplicates
+from strata.llm.near_vectors import near_vectors
 from strata.llm.packing import pack
+from strata.llm.quality import fit_quality
 from strata.llm.tokens import token_counts, token_pieces
 
 
@@ -50,3 +52,21 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The document that stays for every document, of those equal without white space."""
     return exact_duplicates(table(spark, data_dir, "documents")).withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
+
+
+def near_vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and near-duplicate group of every embedding at a cosine of 0.9."""
+    return near_vectors(table(spark, data_dir, "embeddings"))
+
+
+def held_out(doc_id: str = "doc_id") -> Column:
+    """Whether a document's label is kept from training, to measure the classifier on."""
+    return F.crc32(F.col(doc_id).cast("string")) % 3 == 1
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document by a classifier that has not seen the held-out labels."""
+    docs = table(spark, data_dir, "documents")
+    model = fit_quality(docs, table(spark, data_dir, "labels").filter(~held_out()))
+    scored = docs.select("doc_id", held_out().alias("held_out"), model.score(F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
