@@ -117,7 +117,8 @@ def _links(members: DataFrame, texts: DataFrame, width: int, percent: int) -> Da
     def joined(cell: pa.Table) -> pa.Table:
         return _joined(cell, width, percent)
 
-    return members.join(texts, "doc_id").groupBy("cell", "part").applyInArrow(joined, "a long, b long")
+    # The members grow with the corpus, so they are merged, never broadcast.
+    return members.join(texts.hint("merge"), "doc_id").groupBy("cell", "part").applyInArrow(joined, "a long, b long")
 
 
 def near_duplicates(
