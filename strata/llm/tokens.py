@@ -8,7 +8,9 @@ looked up afterwards.  Documents too long for one call are encoded in overlappin
 from __future__ import annotations
 
 import json
+import os
 import re
+import struct
 from collections.abc import Iterator
 from functools import lru_cache, partial
 
@@ -19,12 +21,17 @@ from tokenizers import Tokenizer
 
 from strata.llm.tables import texts_of
 
-# Spaces that end a token: one space with no white space of any kind beside it.
-_NO_SPACE = r"[^\s\x1c-\x1f\x85᠎​﻿]"
-BREAK = re.compile(f"(?<={_NO_SPACE}) (?={_NO_SPACE})")
+# White space of any kind, more than any splitting rule knows.
+_SPACE = r"[\s\x1c-\x1f\x85\u180e\u200b\ufeff]"
+# A space that ends a token: no white space of any kind stands beside it.
+BREAK = re.compile(f"(?<!{_SPACE})(?<!^) (?!{_SPACE}|$)")
+# Characters that some splitting rules take for white space, and the separator used here.
+_ODD = "\0\u180e\u200b\ufeff"
+# Symbols that form a token of their own behind a letter or number.
+_TAIL = ".,;:!?*$%&#"
 # Parts remembered by one Python worker, and the longest part worth remembering.
-REMEMBERED = 400_000
-LONGEST_PART = 64
+REMEMBERED = 1_000_000
+LONGEST_PART = 40
 
 
 class PartEncoder:
@@ -41,22 +48,40 @@ class PartEncoder:
     def encode(self, text: str) -> list:
         """The values of the text's parts, in order."""
         if not self.splits:
-            return [self.value(self.tokenizer.encode(text, add_special_tokens=False).ids)]
-        first, *rest = BREAK.split(text)
-        parts = [first, *[" " + x for x in rest]]
-        known = self.known
+            return self._fresh([text])
+        if " ".join(text.split()) == text.replace("\n", " ") and not any(x in text for x in _ODD):
+            # Single spaces and line ends only: both end a token.
+            parts = text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
+        else:
+            parts = [text] if "\0" in text else BREAK.sub("\0 ", text).split("\0")
         try:
-            return [known[x] for x in parts]
+            return [self.known[x] for x in parts]
         except KeyError:
-            new = list({x for x in parts if x not in known})
-        codes = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        found = {x: self.value(code.ids) for x, code in zip(new, codes)}
-        values = [known[x] if x in known else found[x] for x in parts]
+            return self._learn(parts)
+
+    def _learn(self, parts: list[str]) -> list:
+        """The values of parts of which some are new; new parts are encoded without their last symbols."""
+        known = self.known
         if len(known) > REMEMBERED:
             known.clear()
+        new = {}
+        for part in parts:
+            if part not in known:
+                head = part.rstrip(_TAIL)
+                new[part] = (head, part[len(head) :]) if head and head[-1].isalnum() else (part, "")
+        heads = list({x for pair in new.values() for x in pair if x not in known})
+        found = dict(zip(heads, self._fresh(heads)))
+        found.update((part, self._value(found, head) + self._value(found, tail)) for part, (head, tail) in new.items() if tail)
+        values = [found[x] if x in found else known[x] for x in parts]
         known.update((x, v) for x, v in found.items() if len(x) <= LONGEST_PART)
         return values
 
+    def _value(self, found: dict, part: str):
+        return found[part] if part in found else self.known[part]
+
+    def _fresh(self, parts: list[str]) -> list:
+        return [self.value(code.ids) for code in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+
 
 def _breaks_at_spaces(spec: dict) -> bool:
     """Whether the vocabulary's splitting rules end a token at every ``BREAK``."""
@@ -71,11 +96,13 @@ def _breaks_at_spaces(spec: dict) -> bool:
 @lru_cache(maxsize=4)
 def encoder(path: str, kind: str) -> PartEncoder:
     """One encoder per worker and vocabulary: ``kind`` is ``ids`` (little-endian 32-bit) or ``count``."""
+    # Spark runs a worker per core, so the library needs no threads of its own.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return PartEncoder(path, len if kind == "count" else _packed)
 
 
 def _packed(ids: list[int]) -> bytes:
-    return b"".join(i.to_bytes(4, "little") for i in ids)
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def count_in_chunks(tokenizer: Tokenizer, text: str, chunk: int, overlap: int) -> int:
