@@ -27,6 +27,8 @@ def _state_of(digests: DataFrame, state: str) -> DataFrame:
     digests.write.mode("append").parquet(f"{state}/digests")
     session = spark.newSession()
     session.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    # Space for the store's logs is taken as it is needed, since most partitions are small.
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
     session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     arrivals = session.readStream.schema(digests.schema).parquet(f"{state}/digests")
     best = F.max(F.struct("n_points", (-F.col("doc_id")).alias("first"))).alias("best")
