@@ -8,11 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.exact_duplicates import exact_duplicates
+from strata.llm.language_model import language_model_scores
+from strata.llm.licenses import license_notices
 from strata.llm.mixing import mix_sources
 from strata.llm.near_duplicates import near_duplicates
 from strata.llm.near_vectors import near_vectors
 from strata.llm.packing import pack
 from strata.llm.quality import fit_quality
+from strata.llm.repeated_lines import without_repeated_lines
 from strata.llm.tokens import token_counts, token_pieces
 
 
@@ -70,3 +73,18 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fit_quality(docs, table(spark, data_dir, "labels").filter(~held_out()))
     scored = docs.select("doc_id", held_out().alias("held_out"), model.score(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def licenses_found(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences whose notice a document holds, one row per document and licence."""
+    return license_notices(table(spark, data_dir, "documents"))
+
+
+def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the three-line passages that stand earlier in the corpus."""
+    return without_repeated_lines(table(spark, data_dir, "documents"))
+
+
+def corpus_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean log score of every document under a language model of all documents."""
+    return language_model_scores(table(spark, data_dir, "documents"))
