@@ -12,7 +12,6 @@ from strata.llm.tables import texts_of, written
 SPACE = " \t\x0b\f\r"
 
 
-@F.arrow_udf("string")
 def _without(texts: pa.Array, starts: pa.Array, width: pa.Array) -> pa.Array:
     """Texts without the solid lines that the windows at ``starts`` cover."""
     kept = []
@@ -44,11 +43,12 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
     windows = texts.select("doc_id", "key", F.expr(solid).alias("lines")).filter(F.size("lines") >= width)
     windows = windows.select("doc_id", "key", F.posexplode(F.expr(f"transform(sequence(0, size(lines) - {width}), i -> xxhash64({hashes}))")).alias("start", "window"))
     windows = written(windows, "windows")
+    cleaned = F.arrow_udf(_without, "string")
     place = F.struct("doc_id", "start", "key")
     first = windows.groupBy("window").agg(F.min(place).alias("first"), F.max(place).alias("last")).filter("first <> last")
     later = windows.join(first.select("window", "first"), "window").filter(place != F.col("first"))
     covered = later.groupBy("doc_id", "key").agg(F.collect_set("start").alias("starts"))
     found = texts.hint("merge").join(covered, ["doc_id", "key"], "left")
     count = F.expr(f"size({solid})")
-    found = found.select("doc_id", _without("text", "starts", F.lit(width)).alias("cleaned"), count.alias("n_lines"))
+    found = found.select("doc_id", cleaned("text", "starts", F.lit(width)).alias("cleaned"), count.alias("n_lines"))
     return found.select("doc_id", F.col("cleaned").alias("text"), "n_lines", (F.col("n_lines") - F.expr(f"size({solid.replace('text', 'cleaned')})")).alias("n_removed"))
