@@ -110,7 +110,7 @@ def property_dimension_log(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = spark.createDataFrame([(i + 1, r) for i, r in enumerate(ids)], "run int, RunId string")
     return runs.join(store.read(SCD2_LOG_TABLE), "RunId").select(
         "run", "RunId", "ProcessName", "TargetObject", "StagingObject", "StartTime", "EndTime",
-        "CloseCount", "InsertCount", "FirstRunCTAS", "Status", "ErrorMessage")
+        F.col("CloseCount").cast("int"), F.col("InsertCount").cast("int"), "FirstRunCTAS", "Status", "ErrorMessage")
 
 
 def property_dimension_replay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,7 +214,7 @@ def unit_history(spark: SparkSession, data_dir: str) -> DataFrame:
                                 "exit_market", "from_date", "to_date", "Enter Market", "Days On Market")
     m = with_occupancy_measures(filled)
     return m.select(
-        F.col("unit_id").alias("UnitID"), F.col("property_id").alias("PropertyID"),
+        F.col("unit_key").alias("UnitID"), F.col("property_id").alias("PropertyID"),
         F.when(F.col("property_type") == "Comp", F.col("subject_id")).otherwise(F.col("property_id")).alias("subject_id"),
         F.col("building_name").alias("Building Name"), F.col("lat").alias("Latitude"), F.col("lon").alias("Longitude"),
         F.col("street_address").alias("Street Address"), F.col("city").alias("City"), F.col("state").alias("State"),

@@ -146,39 +146,14 @@ def update_by_key(
     )
 
 
-# Most distinct batch keys broadcast to filter a fact before a keyed difference.
-BROADCAST_KEY_LIMIT = 2_000_000
-
-
-def new_rows_by_hash(
-    target: DataFrame,
-    source: DataFrame,
-    on: Sequence[str] = ("ELT_SCD_HASH",),
-    broadcast_limit: int | None = BROADCAST_KEY_LIMIT,
-) -> DataFrame:
+def new_rows_by_hash(target: DataFrame, source: DataFrame, on: Sequence[str] = ("ELT_SCD_HASH",)) -> DataFrame:
     """Source rows whose ``on`` values occur in no target row, repeats kept; rows with a
     NULL in ``on`` never match and are kept.  Only the ``on`` columns of the target are
-    read.
-
-    The target (a fact) is usually far larger than the source (a batch).  When the
-    batch holds at most ``broadcast_limit`` distinct keys, they are broadcast and the
-    target's key column is filtered against them as it is scanned, so the fact is never
-    shuffled; above the limit a shuffled anti join is used.
-    """
-    on = list(on)
-    seen = target.select(*[_c(c) for c in on])
-    if broadcast_limit:
-        present = F.lit(True)
-        for c in on:
-            present = present & _c(c).isNotNull()
-        keys = source.select(*[_c(c) for c in on]).filter(present).distinct()
-        if keys.limit(broadcast_limit + 1).count() <= broadcast_limit:
-            seen = seen.join(F.broadcast(keys), on, "left_semi")
-    seen = seen.select(*[_c(c).alias(f"_seen_{i}") for i, c in enumerate(on)])
-    cond = None
+    read."""
+    seen = target.select(*[_c(c).alias(f"_seen_{i}") for i, c in enumerate(on)])
+    cond = F.lit(True)
     for i, c in enumerate(on):
-        eq = _c(c) == F.col(f"_seen_{i}")
-        cond = eq if cond is None else cond & eq
+        cond = cond & (_c(c) == F.col(f"_seen_{i}"))
     return source.join(seen, cond, "left_anti")
 
 

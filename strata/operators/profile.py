@@ -103,9 +103,11 @@ def file_inventory(spark: SparkSession, tables: Mapping[str, str | Sequence[str]
 def row_count_check(pairs: Sequence[tuple[str, DataFrame, DataFrame]]) -> DataFrame:
     """One row per (name, source, copy): both row counts and whether they are equal.
 
-    Both sides of every pair are counted in one aggregation over a tagged union."""
+    Both sides of every pair are counted in one aggregation over a tagged union; an empty
+    row for each pair keeps those whose tables are both empty."""
     parts = []
     for name, source, copy in pairs:
+        parts.append(source.sparkSession.range(1).select(F.lit(name).alias("table"), F.lit(0).alias("_s"), F.lit(0).alias("_c")))
         parts.append(source.select(F.lit(name).alias("table"), F.lit(1).alias("_s"), F.lit(0).alias("_c")))
         parts.append(copy.select(F.lit(name).alias("table"), F.lit(0).alias("_s"), F.lit(1).alias("_c")))
     tagged = parts[0]

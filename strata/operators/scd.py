@@ -150,11 +150,9 @@ def scd2_upsert(
     """Gold type-2 upsert of a staging table into a dimension.
 
     A current row whose key has a staging row with a different hash is closed at that
-    row's valid-from; a staging row is inserted when its key has no current row or the
-    hash differs; everything else is unchanged.  NULL keys never match.  Raises if the
-    column names or their order differ, or a non-NULL key appears twice in staging.
-    The close and the insert come from one full outer join of the current rows with
-    staging, so they form one plan and one table replacement.
+    row's valid-from; a staging row is inserted, once, when no current row has its key and
+    its hash; everything else is unchanged.  NULL keys never match.  Raises if the column
+    names or their order differ, or a non-NULL key appears twice in staging.
     """
     if list(target.columns) != list(staging.columns):
         raise ValueError(
@@ -170,33 +168,23 @@ def scd2_upsert(
 
     names = target.columns
     types = {f.name: f.dataType for f in target.schema.fields}
-    t = target.filter(is_current(cols)).select(*[_c(n).alias(f"t_{i}") for i, n in enumerate(names)], F.lit(True).alias("_t"))
-    s = staging.select(*[_c(n).cast(types[n]).alias(f"s_{i}") for i, n in enumerate(names)], F.lit(True).alias("_s"))
-    pos = {n: i for i, n in enumerate(names)}
-    cond = None
-    for k in keys:
-        eq = F.col(f"t_{pos[k]}") == F.col(f"s_{pos[k]}")
-        cond = eq if cond is None else cond & eq
-    j = t.join(s, cond, "full_outer")
-    has_t = F.col("_t").isNotNull()
-    has_s = F.col("_s").isNotNull()
-    h = pos[cols.hash]
-    same = F.coalesce(F.col(f"t_{h}"), F.lit("")) == F.coalesce(F.col(f"s_{h}"), F.lit(""))
-    closing = has_t & has_s & ~same
-    inserting = has_s & (~has_t | ~same)
-
-    def t_field(n: str) -> Column:
-        i = pos[n]
-        if n == cols.valid_to:
-            return F.when(closing, F.col(f"s_{pos[cols.valid_from]}")).otherwise(F.col(f"t_{i}")).cast(types[n]).alias(n)
-        if n == cols.current:
-            return F.when(closing, F.lit(0)).otherwise(F.col(f"t_{i}")).cast(types[n]).alias(n)
-        return F.col(f"t_{i}").alias(n)
-
-    t_struct = F.struct(*[t_field(n) for n in names], F.when(closing, F.lit("close")).otherwise(F.lit("keep")).alias(ACTION))
-    s_struct = F.struct(*[F.col(f"s_{pos[n]}").alias(n) for n in names], F.lit("insert").alias(ACTION))
-    rows = F.array(F.when(has_t, t_struct), F.when(inserting, s_struct))
-    merged = j.select(F.explode(F.filter(rows, lambda x: x.isNotNull())).alias("r")).select("r.*")
+    current = target.filter(is_current(cols))
+    matches = staging.select(
+        *[_c(k).alias(f"_k_{i}") for i, k in enumerate(keys)], _c(cols.hash).alias("_s_hash"),
+        _c(cols.valid_from).alias("_s_from"), F.lit(True).alias("_s"),
+    )
+    on_key = F.lit(True)
+    for i, k in enumerate(keys):
+        on_key = on_key & (_c(k) == F.col(f"_k_{i}"))
+    closing = F.col("_s").isNotNull() & (F.coalesce(_c(cols.hash), F.lit("")) != F.coalesce("_s_hash", F.lit("")))
+    changed = {cols.valid_to: F.col("_s_from"), cols.current: F.lit(0)}
+    kept = current.join(matches.filter(_keys_present([f"_k_{i}" for i in range(len(keys))])), on_key, "left").select(
+        *[F.when(closing, changed[n]).otherwise(_c(n)).cast(types[n]).alias(n) if n in changed else _c(n) for n in names],
+        F.when(closing, F.lit("close")).otherwise(F.lit("keep")).alias(ACTION),
+    )
+    held = current.select(*[_c(k).alias(f"_k_{i}") for i, k in enumerate(keys)], F.coalesce(_c(cols.hash), F.lit("")).alias("_t_hash"))
+    inserted = staging.join(held, on_key & (F.coalesce(_c(cols.hash), F.lit("")) == F.col("_t_hash")), "left_anti")
+    inserted = inserted.select(*[_c(n).cast(types[n]).alias(n) for n in names], F.lit("insert").alias(ACTION))
     rest = target.filter(~is_current(cols)).withColumn(ACTION, F.lit("history"))
-    out = merged.unionByName(rest)
+    out = kept.unionByName(inserted).unionByName(rest)
     return out if with_action else out.drop(ACTION)

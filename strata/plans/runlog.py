@@ -18,8 +18,8 @@ SCD2_LOG_SCHEMA = T.StructType(
         T.StructField("StagingObject", T.StringType()),
         T.StructField("StartTime", T.TimestampNTZType()),
         T.StructField("EndTime", T.TimestampNTZType()),
-        T.StructField("CloseCount", T.IntegerType()),
-        T.StructField("InsertCount", T.IntegerType()),
+        T.StructField("CloseCount", T.LongType()),
+        T.StructField("InsertCount", T.LongType()),
         T.StructField("FirstRunCTAS", T.BooleanType()),
         T.StructField("Status", T.StringType()),
         T.StructField("ErrorMessage", T.StringType()),
@@ -35,7 +35,7 @@ LOAD_LOG_SCHEMA = T.StructType(
         T.StructField("TargetObject", T.StringType()),
         T.StructField("StartTime", T.TimestampNTZType()),
         T.StructField("EndTime", T.TimestampNTZType()),
-        T.StructField("InsertCount", T.IntegerType()),
+        T.StructField("InsertCount", T.LongType()),
         T.StructField("ErrorMessage", T.StringType()),
         T.StructField("Status", T.StringType()),
     ]

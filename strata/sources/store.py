@@ -117,7 +117,9 @@ class TableStore:
         if name not in self._logs:
             try:
                 rows = self.spark.read.schema(_LOG_SCHEMA).json(self.path(name) + "/_log/*").collect()
-            except AnalysisException:
+            except AnalysisException as exc:
+                if exc.getCondition() != "PATH_NOT_FOUND":
+                    raise
                 rows = []
             self._logs[name] = sorted((r.asDict() for r in rows), key=lambda r: r["version"])
         return self._logs[name]
@@ -318,7 +320,7 @@ class TableStore:
         rec = [(version, staged.kind, list(files), schema.json(), rows, staged.write_id, token,
                 json.dumps(meta, default=str), _now())]
         (one_row(self.spark, rec[0], _LOG_SCHEMA).coalesce(1).write.mode("errorifexists")
-         .json(f"{self.path(staged.table)}/_log/{version:020d}"))
+         .json(f"{self.path(staged.table)}/_log/{version:020d}-{uuid.uuid4().hex}"))
         self._log(staged.table).append(dict(zip(_LOG_SCHEMA.fieldNames(), rec[0])))
         return Commit(version, staged.kind, files, schema, rows, staged.write_id, token, meta)
 
@@ -344,7 +346,7 @@ class TableStore:
         rec = (version, "replace", list(folders), schema.json(), rows, write_id, None,
                json.dumps(meta, default=str), _now())
         (one_row(self.spark, rec, _LOG_SCHEMA).coalesce(1).write.mode("errorifexists")
-         .json(f"{self.path(name)}/_log/{version:020d}"))
+         .json(f"{self.path(name)}/_log/{version:020d}-{uuid.uuid4().hex}"))
         self._log(name).append(dict(zip(_LOG_SCHEMA.fieldNames(), rec)))
         return Commit(version, "replace", tuple(folders), schema, rows, write_id, None, meta)
 
@@ -369,5 +371,5 @@ class TableStore:
         version = last[-1]["version"] + 1
         rec = [(version, "drop", [], cur.schema.json(), 0, uuid.uuid4().hex, None, "{}", _now())]
         (one_row(self.spark, rec[0], _LOG_SCHEMA).coalesce(1).write.mode("errorifexists")
-         .json(f"{self.path(name)}/_log/{version:020d}"))
+         .json(f"{self.path(name)}/_log/{version:020d}-{uuid.uuid4().hex}"))
         self._log(name).append(dict(zip(_LOG_SCHEMA.fieldNames(), rec[0])))

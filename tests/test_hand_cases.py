@@ -252,12 +252,11 @@ def test_refresh_date_dim_replaces_only_its_range(spark, store):
     assert days == [D(2024, 1, 1) + dt.timedelta(days=i) for i in range(20)]
 
 
-def test_new_rows_by_hash_both_strategies_agree(spark):
+def test_new_rows_by_hash(spark):
     target = spark.createDataFrame([(i, f"h{i % 7}") for i in range(50)], "k long, ELT_SCD_HASH string")
     source = spark.createDataFrame([(i, f"h{i % 11}") for i in range(40)] + [(99, None)], "k long, ELT_SCD_HASH string")
-    a = sorted(new_rows_by_hash(target, source).collect(), key=repr)
-    b = sorted(new_rows_by_hash(target, source, broadcast_limit=None).collect(), key=repr)
-    assert a == b and len(a) == 13
+    new = new_rows_by_hash(target, source)
+    assert {r["ELT_SCD_HASH"] for r in new.collect()} == {"h7", "h8", "h9", "h10", None} and new.count() == 13
 
 
 def test_watermark_and_snapshot_on_empty_or_null_dates(spark):

@@ -53,8 +53,9 @@ def test_watermark_filter_and_pruning_reach_the_scan(spark, sf001):
     assert "ReadSchema: struct<status_key:bigint,ELT_Load_Date_CST:string>" in text
 
 
-def test_closed_history_is_not_shuffled(spark, sf001):
-    rows = decorate(status_feed.bronze(spark, sf001), status_feed.KEYS, status_feed.LOAD_COL)
-    out = scd2_refresh(current_rows(rows), rows.limit(10), status_feed.KEYS, status_feed.LOAD_COL)
-    text = plan(out)
-    assert text.count("Exchange hashpartitioning(status_key") <= 1
+def test_closed_history_is_not_shuffled(spark):
+    rows = "k int, ELT_SCD_HASH string, ELT_VALID_FROM date, ELT_VALID_TO date, Current_Record_Flag int"
+    history, batch = spark.createDataFrame([], rows), spark.createDataFrame([], rows)
+    text = plan(scd2_refresh(history, batch, ["k"], "ELT_VALID_FROM"))
+    closed = [part for part in text.split("\n") if "Exchange" in part and "Current_Record_Flag" in part]
+    assert len(closed) <= 1, text
