@@ -67,7 +67,7 @@ def period_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     b = read(spark, data_dir, "mkt_prices").select(*PERIOD_KEYS, "from_date", "to_date")
     j = a.join(b, PERIOD_KEYS, "left")
     filled = fill_period_bounds(j, PERIOD_KEYS, "enter_market", "days_on_market", "exit_market", "from_date",
-                                "to_date", "enter_market_filled", "days_on_market_filled")
+                                "to_date", "enter_market_filled", "days_on_market_filled", b.dropna(subset=PERIOD_KEYS))
     return filled.select(*PERIOD_KEYS, "from_date", "to_date", "enter_market_filled", "days_on_market_filled")
 
 
@@ -210,8 +210,11 @@ def unit_history(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("c.subject_id"), F.col("p.building_name"), F.col("p.lat"), F.col("p.lon"),
         F.col("p.street_address"), F.col("p.city"), F.col("p.state"), F.col("p.zip"),
     )
-    filled = fill_period_bounds(flat, ["unit_key", "period_key", "load_date"], "enter_market", "days_on_market",
-                                "exit_market", "from_date", "to_date", "Enter Market", "Days On Market")
+    period = ["unit_key", "period_key", "load_date"]
+    segments = b.select(F.col("building_availability_id").alias("unit_key"), F.col("period_id").alias("period_key"),
+                        "load_date", "from_date", "to_date").dropna(subset=period)
+    filled = fill_period_bounds(flat, period, "enter_market", "days_on_market", "exit_market", "from_date", "to_date",
+                                "Enter Market", "Days On Market", segments)
     m = with_occupancy_measures(filled)
     return m.select(
         F.col("unit_key").alias("UnitID"), F.col("property_id").alias("PropertyID"),

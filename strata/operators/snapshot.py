@@ -56,6 +56,7 @@ def fill_period_bounds(
     to_col: str,
     start_out: str | None = None,
     duration_out: str | None = None,
+    history: DataFrame | None = None,
 ) -> DataFrame:
     """Fill a missing start from the group's earliest ``from_col`` and a missing
     duration with the days from that start to ``end_col``, or to the group's latest
@@ -64,10 +65,12 @@ def fill_period_bounds(
 
     The group bounds are a partial aggregate joined back on the group keys (NULL keys
     form a group, as in a window), so a group holding a large share of the rows is
-    combined map-side instead of being buffered in one task.
+    combined map-side instead of being buffered in one task.  Where ``df`` is itself a join
+    with the segments of each group, pass those as ``history`` (group, ``from_col`` and
+    ``to_col`` under the same names), so that the join is not computed a second time.
     """
     names = [f"_g{i}" for i in range(len(partition_by))]
-    bounds = df.groupBy(*[_c(p).alias(n) for p, n in zip(partition_by, names)]).agg(
+    bounds = (df if history is None else history).groupBy(*[_c(p).alias(n) for p, n in zip(partition_by, names)]).agg(
         F.min(_c(from_col)).alias("_lo"), F.max(_c(to_col)).alias("_hi")
     )
     cond = None

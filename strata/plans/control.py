@@ -9,9 +9,10 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Row, functions as F
 from pyspark.sql import types as T
 
+from strata.config import DEFAULT_SCD2, Scd2Columns
 from strata.operators.merge import update_by_key
 from strata.plans.gold import load_fact, load_scd2_dimension, load_snapshot_dimension, stage_dimension
 from strata.plans.silver import load_silver, parse_keys
@@ -50,6 +51,17 @@ def namespace(db: str | None, schema: str | None) -> str:
     return db if schema.lower() == "dbo" else f"{db}_{schema}"
 
 
+def scd2_columns_of(row: Row) -> Scd2Columns:
+    """The type-2 column names that a gold control row sets; empty ones keep their defaults."""
+    return Scd2Columns(
+        hash=row["HASH_COL"] or DEFAULT_SCD2.hash,
+        valid_from=row["VALID_FROM_COL"] or DEFAULT_SCD2.valid_from,
+        valid_to=row["VALID_TO_COL"] or DEFAULT_SCD2.valid_to,
+        current=row["IS_CURRENT_COL"] or DEFAULT_SCD2.current,
+        surrogate=row["SK_COL"] or DEFAULT_SCD2.surrogate,
+    )
+
+
 def load_from_control_silver(
     store: TableStore,
     control: DataFrame,
@@ -93,7 +105,8 @@ def load_from_control_gold(store: TableStore, control: DataFrame) -> list[tuple]
     """Dispatch every active gold control row, in ``ELT_PIPELINE_DK`` order, on its
     procedure name: ``merge_fact`` appends a fact, ``snapshot_dim`` replaces a snapshot
     dimension and ``stage_dim`` rebuilds staging and, when the row names a final
-    type-2 table, upserts it.  Dispatch is on the procedure, not the table name."""
+    type-2 table, upserts it.  Dispatch is on the procedure, not the table name.  The row
+    also names the type-2 columns; ``rows`` counts what was inserted, a first copy whole."""
     rows = control.filter(F.col("ELT_PIPELINE_ACTIVE_IND") == 1).orderBy("ELT_PIPELINE_DK").collect()
     results = []
     for r in rows:
@@ -110,12 +123,15 @@ def load_from_control_gold(store: TableStore, control: DataFrame) -> list[tuple]
                 res = load_snapshot_dimension(store, source, target, r["LOAD_DATE_COL"])
                 rows_done = res.inserted
             elif proc == "stage_dim":
-                res = stage_dimension(store, source, target, r["NATURAL_KEYS"], r["VALID_FROM_COL"] or "ELT_VALID_FROM")
+                cols = scd2_columns_of(r)
+                if r["FIN_TABLE_NAME"] and (r["FIN_SQL_PROC_NAME"] or "scd2_dim").strip().lower() != "scd2_dim":
+                    raise ValueError(f"unknown final procedure {r['FIN_SQL_PROC_NAME']!r}")
+                res = stage_dimension(store, source, target, r["NATURAL_KEYS"], cols.valid_from, cols)
                 rows_done = res.inserted
                 if r["FIN_TABLE_NAME"]:
                     final = f"{namespace(r['FIN_DB_NAME'], r['FIN_SCHEMA_NAME'])}.{r['FIN_TABLE_NAME']}"
-                    dim = load_scd2_dimension(store, target, final, r["NATURAL_KEYS"])
-                    target, rows_done = final, dim.inserted
+                    dim = load_scd2_dimension(store, target, final, r["NATURAL_KEYS"], cols)
+                    target, rows_done = final, res.inserted if dim.first_run else dim.inserted
             else:
                 raise ValueError(f"unknown procedure {r['SQL_PROCEDURE_NAME']!r}")
             results.append((r["ELT_PIPELINE_DK"], proc, source, target, "Success", rows_done, None))
