@@ -1,51 +1,136 @@
-"""Scores of documents under a word-pair language model of their own corpus."""
+"""Scores of documents under a word-pair language model of their own corpus.
+
+The score of a document is a sum over its words and word pairs, so one table holds what each
+of them adds, and documents are joined to it by the hash of the word or pair.  Frequent
+entries go to every task instead, which keeps hot keys out of the join.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.tables import texts_of, written
-from strata.llm.words import hash_words, text_slices
+from strata.llm.words import hash_words, mix, text_slices
+
+# Stands before the first word of a text.
+START = np.uint64(0)
+
+
+def _batch(**columns: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict({name: pa.array(x.view(np.int64) if x.dtype == np.uint64 else x) for name, x in columns.items()})
+
+
+def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Distinct words of each slice of texts: how often they occur, and how often before another word."""
+    for batch in batches:
+        for _, offsets, data in text_slices(batch.column("text")):
+            words, bounds = hash_words(offsets, data)
+            ends = bounds[1:][np.diff(bounds) > 0] - 1
+            followed = np.ones(len(words), np.int64)
+            followed[ends] = 0
+            found, at, n = np.unique(words, return_inverse=True, return_counts=True)
+            before = np.bincount(at, weights=followed, minlength=len(found)).astype(np.int64)
+            yield _batch(word=np.append(found, START), n=np.append(n, 0), n_before=np.append(before, len(ends)))
+
+
+def _distinct(hashes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Index of each distinct hash of each row, in order of the rows, and its number there."""
+    _, at, n = np.unique(mix(hashes ^ mix(rows.astype(np.uint64) + np.uint64(1))), return_index=True, return_counts=True)
+    order = np.argsort(at)
+    return at[order], n[order]
+
+
+def _word_rows(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The word before each word of a slice, and the row of each word."""
+    before = np.append(START, words[:-1])
+    before[bounds[:-1][np.diff(bounds) > 0]] = START
+    return before, np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+
+
+def _pair(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return before ^ (word << np.uint64(1) | word >> np.uint64(63))
+
+
+def _pair_column(before: str, word: str) -> Column:
+    """The same hash as ``_pair``, of columns."""
+    return F.col(before).bitwiseXOR(F.shiftleft(word, 1).bitwiseOR(F.shiftrightunsigned(word, 63)))
 
 
 def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Distinct pairs of neighbouring words of every document, with their number."""
     for batch in batches:
-        ids = batch.column("doc_id").to_pylist()
+        for _, offsets, data in text_slices(batch.column("text")):
+            words, bounds = hash_words(offsets, data)
+            if len(words):
+                before, rows = _word_rows(words, bounds)
+                at, n = _distinct(_pair(before, words), rows)
+                yield _batch(before=before[at], word=words[at], n=n)
+
+
+def _terms(batches: Iterator[pa.RecordBatch], grams: np.ndarray, adds: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Per document, one row of what its frequent words and pairs add, and one for each other word or pair.
+
+    ``grams`` (sorted) and ``adds`` are the frequent ones.  The first kind of row has the
+    document's word count and a hash that only spreads it.
+    """
+    for batch in batches:
+        ids = batch.column("doc_id")
         for first, offsets, data in text_slices(batch.column("text")):
             words, bounds = hash_words(offsets, data)
-            for i, (a, b) in enumerate(zip(bounds, bounds[1:])):
-                if a == b:
-                    continue
-                own = np.concatenate([np.zeros(1, np.uint64), words[a:b]]).view(np.int64)
-                pairs, n = np.unique(np.column_stack([own[:-1], own[1:]]), axis=0, return_counts=True)
-                owner = pa.repeat(pa.scalar(ids[first + i], pa.int64()), len(n))
-                yield pa.RecordBatch.from_arrays([owner, pa.array(pairs[:, 0]), pa.array(pairs[:, 1]), pa.array(n.astype(np.int32))], ["doc_id", "before", "word", "n"])
+            before, rows = _word_rows(words, bounds) if len(words) else (words, np.zeros(0, np.int64))
+            both, rows = np.concatenate([words, _pair(before, words)]), np.concatenate([rows, rows])
+            place = np.minimum(np.searchsorted(grams, both), max(len(grams) - 1, 0))
+            known = grams[place] == both if len(grams) else np.zeros(len(both), bool)
+            sums = np.bincount(rows[known], weights=adds[place[known]], minlength=len(bounds) - 1).astype(np.float64)
+            other, rows = both[~known], rows[~known]
+            at, n = _distinct(other, rows)
+            order = np.argsort(rows[at], kind="stable")
+            at, n = at[order], n[order]
+            own = ids.slice(first, len(bounds) - 1)
+            spread = mix(both[:1].sum() + np.arange(len(own), dtype=np.uint64)).view(np.int64)
+            yield pa.RecordBatch.from_arrays([own, pa.array(spread), pa.array(np.diff(bounds)), pa.array(sums)], ["doc_id", "gram", "n", "frequent"])
+            yield pa.RecordBatch.from_arrays([own.take(pa.array(rows[at])), pa.array(other[at].view(np.int64)), pa.array(n), pa.nulls(len(n), pa.float64())], ["doc_id", "gram", "n", "frequent"])
 
 
-def language_model_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", backoff: float = 0.4) -> DataFrame:
+def language_model_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", backoff: float = 0.4, share: float = 2e-6) -> DataFrame:
     """One row per document: ``doc_id``, ``n_words`` and ``score``, its mean log score per word.
 
     Stupid backoff: a word scores how often it follows the word before it; where no other
     place in the corpus than the document itself has the pair, it scores ``backoff`` times the
     word's share of all words.  Counts cover the whole corpus.  The first word follows a start
     mark.  Documents without words have a NULL score.  Rows that repeat an id count together.
+
+    Words and pairs that make up more than ``share`` of all words are held by every task: at
+    most ``1 / share`` words and as many pairs, of 16 bytes each, however large the corpus.
     """
     texts = texts_of(docs, id_col, text_col)
-    pairs = written(texts.mapInArrow(_pairs, "doc_id long, before long, word long, n int"), "pairs")
-    seen = pairs.groupBy("before", "word").agg(F.sum("n").alias("seen"), F.count("*").alias("places")).filter("places > 1")
-    befores = pairs.groupBy("before").agg(F.sum("n").alias("n_before"))
-    words = pairs.groupBy("word").agg(F.sum("n").alias("n_word"))
-    total = pairs.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total")).first()["total"]
-    followed = seen.join(befores, "before").select("before", "word", F.ln(F.col("seen") / F.col("n_before")).alias("follows"))
-    scored = pairs.join(followed, ["before", "word"], "left")
-    known = scored.filter("follows IS NOT NULL").groupBy("doc_id").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("follows")).alias("sum"))
-    alone = scored.filter("follows IS NULL").groupBy("doc_id", "word").agg(F.sum("n").alias("n")).join(words, "word")
-    alone = alone.groupBy("doc_id").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.ln(backoff * F.col("n_word") / F.lit(max(total, 1)))).alias("sum"))
-    sums = known.union(alone).groupBy("doc_id").agg(F.sum("n").alias("n_words"), (F.sum("sum") / F.sum("n")).alias("score"))
-    return texts.select("doc_id").join(sums, "doc_id", "left").select("doc_id", F.coalesce("n_words", F.lit(0)).alias("n_words"), "score")
+    words = texts.select("text").mapInArrow(_words, "word long, n long, n_before long")
+    words = written(words.groupBy("word").agg(F.sum("n").alias("n"), F.sum("n_before").alias("n_before")), "words")
+    total = max(words.agg(F.sum("n")).first()[0] or 0, 1)
+    alone = F.ln(F.lit(backoff) * F.col("n") / F.lit(total))
+
+    # A pair that others have too replaces what its word adds alone.
+    pairs = texts.select("text").mapInArrow(_pairs, "before long, word long, n long").groupBy("before", "word")
+    pairs = pairs.agg(F.sum("n").alias("seen"), F.count("*").alias("places")).filter("places > 1")
+    pairs = pairs.join(words.select(F.col("word").alias("before"), "n_before"), "before").join(words.select("word", alone.alias("alone")), "word")
+    pairs = pairs.select(_pair_column("before", "word").alias("gram"), "seen", (F.ln(F.col("seen") / F.col("n_before")) - F.col("alone")).alias("adds"))
+    table = written(pairs.union(words.filter("n > 0").select("word", "n", alone)), "grams")
+
+    frequent = table.filter(F.col("seen") > share * total).select("gram", "adds").toArrow()
+    grams, adds = frequent["gram"].to_numpy().view(np.uint64), frequent["adds"].to_numpy()
+    order = np.argsort(grams)
+    terms = texts.mapInArrow(partial(_terms, grams=grams[order], adds=adds[order]), "doc_id long, gram long, n long, frequent double")
+    rare = table.filter(F.col("seen") <= share * total).select("gram", "adds")
+    terms = terms.join(rare, "gram", "left")
+    sums = terms.groupBy("doc_id").agg(
+        F.sum(F.when(F.col("frequent").isNotNull(), F.col("n")).otherwise(0)).alias("n_words"),
+        F.sum(F.coalesce("frequent", F.col("n") * F.col("adds"), F.lit(0.0))).alias("sum"),
+    )
+    score = F.when(F.col("n_words") > 0, F.col("sum") / F.col("n_words")).alias("score")
+    return texts.select("doc_id").join(sums, "doc_id", "left").select("doc_id", F.coalesce("n_words", F.lit(0)).alias("n_words"), score)

@@ -198,6 +198,23 @@ def test_language_model_scores_by_hand(spark):
     assert found[3]["n_words"] == 0 and found[3]["score"] is None
 
 
+@pytest.mark.parametrize("share", [0, 0.002, 1])
+def test_language_model_scores_equal_a_plain_count(spark, docs, share):
+    lists = [(r["doc_id"], ["", *words_of(r["text"])]) for r in docs.collect()]
+    pairs, places, before, alone = Counter(), Counter(), Counter(), Counter()
+    for _, words in lists:
+        own = list(zip(words, words[1:]))
+        pairs.update(own), places.update(set(own)), before.update(words[:-1]), alone.update(words[1:])
+    total = sum(alone.values())
+    expected = {}
+    for doc, words in lists:
+        logs = [np.log(pairs[p] / before[p[0]] if places[p] > 1 else 0.4 * alone[p[1]] / total) for p in zip(words, words[1:])]
+        expected[doc] = (len(logs), pytest.approx(np.mean(logs)) if logs else None)
+    found = language_model_scores(docs, share=share).collect()
+    assert {r["doc_id"]: (r["n_words"], r["score"]) for r in found} == expected
+    assert language_model_scores(docs.limit(0), share=share).count() == 0
+
+
 def test_quality_separates_held_out_labels(spark, data_root):
     docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
     unseen = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
