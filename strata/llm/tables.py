@@ -8,11 +8,23 @@ from pyspark.sql import functions as F
 from strata.session import new_job_root
 
 
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
-    """The same rows, read back from a new folder below the session's shared storage root."""
+    """The same rows, read back from a new folder below the session's shared storage root.
+
+    Spark removes the shuffle files behind them once they are written, so a job of several
+    steps needs disk space for one step at a time.
+    """
     spark = df.sparkSession
     path = new_job_root(spark, name)
-    df.write.parquet(path)
+    before = spark.conf.get(CLEANUP)
+    spark.conf.set(CLEANUP, True)
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
