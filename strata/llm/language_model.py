@@ -57,27 +57,34 @@ def _pair(before: np.ndarray, word: np.ndarray) -> np.ndarray:
     return before ^ (word << np.uint64(1) | word >> np.uint64(63))
 
 
+def _part(grams: np.ndarray, parts: int) -> np.ndarray:
+    # Without the lowest bit a hash is not negative as a long either.
+    return (grams >> np.uint64(1)) % np.uint64(parts)
+
+
 def _pair_column(before: str, word: str) -> Column:
     """The same hash as ``_pair``, of columns."""
     return F.col(before).bitwiseXOR(F.shiftleft(word, 1).bitwiseOR(F.shiftrightunsigned(word, 63)))
 
 
-def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distinct pairs of neighbouring words of every document, with their number."""
+def _pairs(batches: Iterator[pa.RecordBatch], part: int, parts: int) -> Iterator[pa.RecordBatch]:
+    """Distinct pairs of neighbouring words of every document, with their number, of one part of all hashes."""
     for batch in batches:
         for _, offsets, data in text_slices(batch.column("text")):
             words, bounds = hash_words(offsets, data)
             if len(words):
                 before, rows = _word_rows(words, bounds)
-                at, n = _distinct(_pair(before, words), rows)
-                yield _batch(before=before[at], word=words[at], n=n)
+                pairs = _pair(before, words)
+                own = np.flatnonzero(_part(pairs, parts) == part)
+                at, n = _distinct(pairs[own], rows[own])
+                yield _batch(before=before[own[at]], word=words[own[at]], n=n)
 
 
-def _terms(batches: Iterator[pa.RecordBatch], grams: np.ndarray, adds: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _terms(batches: Iterator[pa.RecordBatch], grams: np.ndarray, adds: np.ndarray, part: int, parts: int) -> Iterator[pa.RecordBatch]:
     """Per document, one row of what its frequent words and pairs add, and one for each other word or pair.
 
-    ``grams`` (sorted) and ``adds`` are the frequent ones.  The first kind of row has the
-    document's word count and a hash that only spreads it.
+    ``grams`` (sorted) and ``adds`` are the frequent ones of this part of all hashes.  The first
+    kind of row has the number of words in this part and a hash that only spreads the row.
     """
     for batch in batches:
         ids = batch.column("doc_id")
@@ -85,6 +92,9 @@ def _terms(batches: Iterator[pa.RecordBatch], grams: np.ndarray, adds: np.ndarra
             words, bounds = hash_words(offsets, data)
             before, rows = _word_rows(words, bounds) if len(words) else (words, np.zeros(0, np.int64))
             both, rows = np.concatenate([words, _pair(before, words)]), np.concatenate([rows, rows])
+            inside = _part(both, parts) == part
+            n_words = np.bincount(rows[: len(words)][inside[: len(words)]], minlength=len(bounds) - 1)
+            both, rows = both[inside], rows[inside]
             place = np.minimum(np.searchsorted(grams, both), max(len(grams) - 1, 0))
             known = grams[place] == both if len(grams) else np.zeros(len(both), bool)
             sums = np.bincount(rows[known], weights=adds[place[known]], minlength=len(bounds) - 1).astype(np.float64)
@@ -94,11 +104,11 @@ def _terms(batches: Iterator[pa.RecordBatch], grams: np.ndarray, adds: np.ndarra
             at, n = at[order], n[order]
             own = ids.slice(first, len(bounds) - 1)
             spread = mix(both[:1].sum() + np.arange(len(own), dtype=np.uint64)).view(np.int64)
-            yield pa.RecordBatch.from_arrays([own, pa.array(spread), pa.array(np.diff(bounds)), pa.array(sums)], ["doc_id", "gram", "n", "frequent"])
+            yield pa.RecordBatch.from_arrays([own, pa.array(spread), pa.array(n_words), pa.array(sums)], ["doc_id", "gram", "n", "frequent"])
             yield pa.RecordBatch.from_arrays([own.take(pa.array(rows[at])), pa.array(other[at].view(np.int64)), pa.array(n), pa.nulls(len(n), pa.float64())], ["doc_id", "gram", "n", "frequent"])
 
 
-def language_model_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", backoff: float = 0.4, share: float = 2e-6) -> DataFrame:
+def language_model_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", backoff: float = 0.4, share: float = 2e-6, parts: int = 2) -> DataFrame:
     """One row per document: ``doc_id``, ``n_words`` and ``score``, its mean log score per word.
 
     Stupid backoff: a word scores how often it follows the word before it; where no other
@@ -107,7 +117,8 @@ def language_model_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str
     mark.  Documents without words have a NULL score.  Rows that repeat an id count together.
 
     Words and pairs that make up more than ``share`` of all words are held by every task: at
-    most ``1 / share`` words and as many pairs, of 16 bytes each, however large the corpus.
+    most ``1 / share`` words and as many pairs, of 16 bytes each, however large the corpus.  All words and pairs are dealt to ``parts`` parts
+    by hash, one after the other: more parts read the texts more often and need less disk space.
     """
     texts = texts_of(docs, id_col, text_col)
     words = texts.select("text").mapInArrow(_words, "word long, n long, n_before long")
@@ -115,22 +126,27 @@ def language_model_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str
     total = max(words.agg(F.sum("n")).first()[0] or 0, 1)
     alone = F.ln(F.lit(backoff) * F.col("n") / F.lit(total))
 
-    # A pair that others have too replaces what its word adds alone.
-    pairs = texts.select("text").mapInArrow(_pairs, "before long, word long, n long").groupBy("before", "word")
-    pairs = pairs.agg(F.sum("n").alias("seen"), F.count("*").alias("places")).filter("places > 1")
-    pairs = pairs.join(words.select(F.col("word").alias("before"), "n_before"), "before").join(words.select("word", alone.alias("alone")), "word")
-    pairs = pairs.select(_pair_column("before", "word").alias("gram"), "seen", (F.ln(F.col("seen") / F.col("n_before")) - F.col("alone")).alias("adds"))
-    table = written(pairs.union(words.filter("n > 0").select("word", "n", alone)), "grams")
-
-    frequent = table.filter(F.col("seen") > share * total).select("gram", "adds").toArrow()
-    grams, adds = frequent["gram"].to_numpy().view(np.uint64), frequent["adds"].to_numpy()
-    order = np.argsort(grams)
-    terms = texts.mapInArrow(partial(_terms, grams=grams[order], adds=adds[order]), "doc_id long, gram long, n long, frequent double")
-    rare = table.filter(F.col("seen") <= share * total).select("gram", "adds")
-    terms = terms.join(rare, "gram", "left")
-    sums = terms.groupBy("doc_id").agg(
-        F.sum(F.when(F.col("frequent").isNotNull(), F.col("n")).otherwise(0)).alias("n_words"),
-        F.sum(F.coalesce("frequent", F.col("n") * F.col("adds"), F.lit(0.0))).alias("sum"),
-    )
+    sums = None
+    for part in range(parts):
+        # A pair that others have too replaces what its word adds alone.
+        pairs = texts.select("text").mapInArrow(partial(_pairs, part=part, parts=parts), "before long, word long, n long").groupBy("before", "word")
+        pairs = pairs.agg(F.sum("n").alias("seen"), F.count("*").alias("places")).filter("places > 1")
+        pairs = pairs.join(words.select(F.col("word").alias("before"), "n_before"), "before").join(words.select("word", alone.alias("alone")), "word")
+        pairs = pairs.select(_pair_column("before", "word").alias("gram"), "seen", (F.ln(F.col("seen") / F.col("n_before")) - F.col("alone")).alias("adds"))
+        table = written(pairs.union(words.filter(f"n > 0 AND shiftrightunsigned(word, 1) % {parts} = {part}").select("word", "n", alone)), "grams")
+
+        frequent = table.filter(F.col("seen") > share * total).select("gram", "adds").toArrow()
+        grams, adds = frequent["gram"].to_numpy().view(np.uint64), frequent["adds"].to_numpy()
+        order = np.argsort(grams)
+        terms = partial(_terms, grams=grams[order], adds=adds[order], part=part, parts=parts)
+        terms = texts.mapInArrow(terms, "doc_id long, gram long, n long, frequent double")
+        terms = terms.join(table.filter(F.col("seen") <= share * total).select("gram", "adds"), "gram", "left")
+        own = terms.groupBy("doc_id").agg(
+            F.sum(F.when(F.col("frequent").isNotNull(), F.col("n")).otherwise(0)).alias("n_words"),
+            F.sum(F.coalesce("frequent", F.col("n") * F.col("adds"), F.lit(0.0))).alias("sum"),
+        )
+        own = written(own, "sums")
+        sums = own if sums is None else sums.union(own)
+    sums = sums.groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("sum").alias("sum"))
     score = F.when(F.col("n_words") > 0, F.col("sum") / F.col("n_words")).alias("score")
     return texts.select("doc_id").join(sums, "doc_id", "left").select("doc_id", F.coalesce("n_words", F.lit(0)).alias("n_words"), score)

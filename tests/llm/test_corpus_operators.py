@@ -198,8 +198,8 @@ def test_language_model_scores_by_hand(spark):
     assert found[3]["n_words"] == 0 and found[3]["score"] is None
 
 
-@pytest.mark.parametrize("share", [0, 0.002, 1])
-def test_language_model_scores_equal_a_plain_count(spark, docs, share):
+@pytest.mark.parametrize("share, parts", [(0, 1), (0.002, 2), (1, 3)])
+def test_language_model_scores_equal_a_plain_count(spark, docs, share, parts):
     lists = [(r["doc_id"], ["", *words_of(r["text"])]) for r in docs.collect()]
     pairs, places, before, alone = Counter(), Counter(), Counter(), Counter()
     for _, words in lists:
@@ -210,7 +210,7 @@ def test_language_model_scores_equal_a_plain_count(spark, docs, share):
     for doc, words in lists:
         logs = [np.log(pairs[p] / before[p[0]] if places[p] > 1 else 0.4 * alone[p[1]] / total) for p in zip(words, words[1:])]
         expected[doc] = (len(logs), pytest.approx(np.mean(logs)) if logs else None)
-    found = language_model_scores(docs, share=share).collect()
+    found = language_model_scores(docs, share=share, parts=parts).collect()
     assert {r["doc_id"]: (r["n_words"], r["score"]) for r in found} == expected
     assert language_model_scores(docs.limit(0), share=share).count() == 0
 
