@@ -1,8 +1,9 @@
 """Scores of documents under a word-pair language model of their own corpus.
 
-The score of a document is a sum over its words and word pairs, so one table holds what each
-of them adds, and documents are joined to it by the hash of the word or pair.  Frequent
-entries go to every task instead, which keeps hot keys out of the join.
+The score of a document is a sum over its words and word pairs, so one table holds the counts
+of each of them, and documents are joined to it by the hash of the word or pair.  Frequent
+entries go to every task instead, which keeps hot keys out of the join.  A document brings its
+own counts along, which are taken off before it is scored.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from strata.llm.words import hash_words, mix, text_slices
 
 # Stands before the first word of a text.
 START = np.uint64(0)
+TERMS = ["doc_id", "gram", "n", "base", "own_before", "own_word"]
 
 
 def _batch(**columns: np.ndarray) -> pa.RecordBatch:
@@ -80,70 +82,106 @@ def _pairs(batches: Iterator[pa.RecordBatch], part: int, parts: int) -> Iterator
                 yield _batch(before=before[own[at]], word=words[own[at]], n=n)
 
 
-def _terms(batches: Iterator[pa.RecordBatch], grams: np.ndarray, adds: np.ndarray, part: int, parts: int) -> Iterator[pa.RecordBatch]:
+def _own_counts(words: np.ndarray, bounds: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How often the word before each word of a slice stands before another one in its row, and how often the word does."""
+    _, at, n = np.unique(mix(words ^ mix(rows.astype(np.uint64) + np.uint64(1))), return_inverse=True, return_counts=True)
+    n = n[at]
+    followed = n - (words == words[bounds[1:][rows] - 1])
+    before = np.append(1, followed[:-1])
+    before[bounds[:-1][np.diff(bounds) > 0]] = 1
+    return before, n
+
+
+def _terms(batches: Iterator[pa.RecordBatch], frequent: dict[str, np.ndarray], total: int, backoff: float, part: int, parts: int) -> Iterator[pa.RecordBatch]:
     """Per document, one row of what its frequent words and pairs add, and one for each other word or pair.
 
-    ``grams`` (sorted) and ``adds`` are the frequent ones of this part of all hashes.  The first
-    kind of row has the number of words in this part and a hash that only spreads the row.
+    ``frequent`` has the table's rows of the frequent ones of this part of all hashes, by
+    ``gram``.  The first kind of row has the number of words in this part, a hash that only
+    spreads the row, and no own counts; ``base`` is its sum.  In the second kind it is the log
+    of what one occurrence elsewhere gives a word alone.
     """
+    grams = frequent["gram"]
     for batch in batches:
         ids = batch.column("doc_id")
         for first, offsets, data in text_slices(batch.column("text")):
             words, bounds = hash_words(offsets, data)
+            size = len(bounds) - 1
+            base = np.log(backoff / np.maximum(total - np.diff(bounds), 1))
             before, rows = _word_rows(words, bounds) if len(words) else (words, np.zeros(0, np.int64))
+            own_before, own_word = _own_counts(words, bounds, rows) if len(words) else (rows, rows)
             both, rows = np.concatenate([words, _pair(before, words)]), np.concatenate([rows, rows])
-            inside = _part(both, parts) == part
-            n_words = np.bincount(rows[: len(words)][inside[: len(words)]], minlength=len(bounds) - 1)
-            both, rows = both[inside], rows[inside]
-            place = np.minimum(np.searchsorted(grams, both), max(len(grams) - 1, 0))
-            known = grams[place] == both if len(grams) else np.zeros(len(both), bool)
-            sums = np.bincount(rows[known], weights=adds[place[known]], minlength=len(bounds) - 1).astype(np.float64)
-            other, rows = both[~known], rows[~known]
-            at, n = _distinct(other, rows)
+            inside = np.flatnonzero(_part(both, parts) == part)
+            n_words = np.bincount(rows[inside[inside < len(words)]], minlength=size)
+            at, n = _distinct(both[inside], rows[inside])
+            at = inside[at]
             order = np.argsort(rows[at], kind="stable")
             at, n = at[order], n[order]
-            own = ids.slice(first, len(bounds) - 1)
-            spread = mix(both[:1].sum() + np.arange(len(own), dtype=np.uint64)).view(np.int64)
-            yield pa.RecordBatch.from_arrays([own, pa.array(spread), pa.array(n_words), pa.array(sums)], ["doc_id", "gram", "n", "frequent"])
-            yield pa.RecordBatch.from_arrays([own.take(pa.array(rows[at])), pa.array(other[at].view(np.int64)), pa.array(n), pa.nulls(len(n), pa.float64())], ["doc_id", "gram", "n", "frequent"])
+            gram, row, own_before, own_word = both[at], rows[at], np.append(own_before, own_before)[at], np.append(own_word, own_word)[at]
+
+            place = np.minimum(np.searchsorted(grams, gram), max(len(grams) - 1, 0))
+            known = grams[place] == gram if len(grams) else np.zeros(len(gram), bool)
+            seen, n_before, n_word = (frequent[x][place[known]] for x in ("seen", "n_before", "n_word"))
+            left = n_word - own_word[known]
+            adds = np.log(np.where(left > 0, left, backoff)) + base[row[known]]
+            pair = n_before > 0
+            adds[pair] = np.log((seen - n[known])[pair] / (n_before - own_before[known])[pair]) - adds[pair]
+            sums = np.bincount(row[known], weights=n[known] * adds, minlength=size).astype(np.float64)
+
+            own = ids.slice(first, size)
+            spread = mix(both[:1].sum() + np.arange(size, dtype=np.uint64)).view(np.int64)
+            none = pa.nulls(size, pa.int64())
+            yield pa.RecordBatch.from_arrays([own, pa.array(spread), pa.array(n_words), pa.array(sums), none, none], TERMS)
+            row, *rest = (x[~known] for x in (row, gram.view(np.int64), n, base[row], own_before, own_word))
+            yield pa.RecordBatch.from_arrays([own.take(pa.array(row)), *map(pa.array, rest)], TERMS)
 
 
 def language_model_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", backoff: float = 0.4, share: float = 2e-6, parts: int = 2) -> DataFrame:
     """One row per document: ``doc_id``, ``n_words`` and ``score``, its mean log score per word.
 
-    Stupid backoff: a word scores how often it follows the word before it; where no other
-    place in the corpus than the document itself has the pair, it scores ``backoff`` times the
-    word's share of all words.  Counts cover the whole corpus.  The first word follows a start
-    mark.  Documents without words have a NULL score.  Rows that repeat an id count together.
+    Stupid backoff, with counts of the whole corpus less those of the text that is scored: a
+    word scores how often it follows the word before it; where no other text has the pair, it
+    scores ``backoff`` times the word's share of all words, and a word that no other text has
+    counts as ``backoff`` of an occurrence there.  The first word follows a start mark.  Copies
+    of a text are other texts and vouch for it, so duplicates should go first.  Documents
+    without words have a NULL score.  Rows that repeat an id are texts of their own, and the
+    score is the mean over the words of all.
 
     Words and pairs that make up more than ``share`` of all words are held by every task: at
-    most ``1 / share`` words and as many pairs, of 16 bytes each, however large the corpus.  All words and pairs are dealt to ``parts`` parts
+    most ``1 / share`` words and as many pairs, of 32 bytes each, however large the corpus.  All words and pairs are dealt to ``parts`` parts
     by hash, one after the other: more parts read the texts more often and need less disk space.
     """
     texts = texts_of(docs, id_col, text_col)
     words = texts.select("text").mapInArrow(_words, "word long, n long, n_before long")
     words = written(words.groupBy("word").agg(F.sum("n").alias("n"), F.sum("n_before").alias("n_before")), "words")
-    total = max(words.agg(F.sum("n")).first()[0] or 0, 1)
-    alone = F.ln(F.lit(backoff) * F.col("n") / F.lit(total))
+    total = words.agg(F.sum("n")).first()[0] or 0
 
     sums = None
     for part in range(parts):
-        # A pair that others have too replaces what its word adds alone.
         pairs = texts.select("text").mapInArrow(partial(_pairs, part=part, parts=parts), "before long, word long, n long").groupBy("before", "word")
+        # Less the text's own count nothing is left of a pair that one text alone has: it needs no row to count as 0.
         pairs = pairs.agg(F.sum("n").alias("seen"), F.count("*").alias("places")).filter("places > 1")
-        pairs = pairs.join(words.select(F.col("word").alias("before"), "n_before"), "before").join(words.select("word", alone.alias("alone")), "word")
-        pairs = pairs.select(_pair_column("before", "word").alias("gram"), "seen", (F.ln(F.col("seen") / F.col("n_before")) - F.col("alone")).alias("adds"))
-        table = written(pairs.union(words.filter(f"n > 0 AND shiftrightunsigned(word, 1) % {parts} = {part}").select("word", "n", alone)), "grams")
-
-        frequent = table.filter(F.col("seen") > share * total).select("gram", "adds").toArrow()
-        grams, adds = frequent["gram"].to_numpy().view(np.uint64), frequent["adds"].to_numpy()
-        order = np.argsort(grams)
-        terms = partial(_terms, grams=grams[order], adds=adds[order], part=part, parts=parts)
-        terms = texts.mapInArrow(terms, "doc_id long, gram long, n long, frequent double")
-        terms = terms.join(table.filter(F.col("seen") <= share * total).select("gram", "adds"), "gram", "left")
+        pairs = pairs.join(words.select(F.col("word").alias("before"), "n_before"), "before").join(words.select("word", F.col("n").alias("n_word")), "word")
+        pairs = pairs.select(_pair_column("before", "word").alias("gram"), "seen", "n_before", "n_word")
+        alone = words.filter(f"n > 0 AND shiftrightunsigned(word, 1) % {parts} = {part}").select("word", "n", F.lit(0).cast("long"), "n")
+        table = written(pairs.union(alone), "grams")
+
+        frequent = table.filter(F.col("seen") > share * total).toArrow()
+        frequent = {name: frequent[name].to_numpy() for name in frequent.column_names}
+        frequent["gram"] = frequent["gram"].view(np.uint64)
+        order = np.argsort(frequent["gram"])
+        frequent = {name: x[order] for name, x in frequent.items()}
+        terms = partial(_terms, frequent=frequent, total=total, backoff=backoff, part=part, parts=parts)
+        terms = texts.mapInArrow(terms, "doc_id long, gram long, n long, base double, own_before long, own_word long")
+        terms = terms.join(table.filter(F.col("seen") <= share * total), "gram", "left")
+        left = F.col("n_word") - F.col("own_word")
+        word = F.ln(F.when(left > 0, left).otherwise(backoff)) + F.col("base")
+        pair = F.ln((F.col("seen") - F.col("n")) / (F.col("n_before") - F.col("own_before")))
+        # A pair that others have too replaces what its word adds alone.
+        adds = F.when(F.col("n_before") > 0, pair - word).when(F.col("n_before") == 0, word).otherwise(0.0)
+        whole = F.col("own_word").isNull()
         own = terms.groupBy("doc_id").agg(
-            F.sum(F.when(F.col("frequent").isNotNull(), F.col("n")).otherwise(0)).alias("n_words"),
-            F.sum(F.coalesce("frequent", F.col("n") * F.col("adds"), F.lit(0.0))).alias("sum"),
+            F.sum(F.when(whole, F.col("n")).otherwise(0)).alias("n_words"),
+            F.sum(F.when(whole, F.col("base")).otherwise(F.col("n") * adds)).alias("sum"),
         )
         own = written(own, "sums")
         sums = own if sums is None else sums.union(own)

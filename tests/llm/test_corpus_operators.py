@@ -193,22 +193,33 @@ def test_licence_notices_are_found_whole(spark):
 def test_language_model_scores_by_hand(spark):
     rows = [(1, "a b"), (2, "A b c"), (3, None)]
     found = {r["doc_id"]: r for r in language_model_scores(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    # Two of two texts start with a, b always follows a, and c follows b in one document only.
-    assert found[1]["score"] == pytest.approx(0) and found[2]["score"] == pytest.approx(np.log(0.4 / 5) / 3)
+    # The other text starts with a, and b follows a there; c is in neither of its two words.
+    assert found[1]["score"] == pytest.approx(0) and found[2]["score"] == pytest.approx(np.log(0.4 * 0.4 / 2) / 3)
     assert found[3]["n_words"] == 0 and found[3]["score"] is None
 
 
+@pytest.mark.parametrize("share", [0, 1])
+def test_texts_do_not_vouch_for_themselves(spark, share):
+    """Repeating a pair in one text gains nothing; every count of the others does."""
+    rows = [(1, "x y " * 50), (2, "x y x z"), (3, "x z")]
+    found = {r["doc_id"]: r["score"] for r in language_model_scores(spark.createDataFrame(rows, "doc_id long, text string"), share=share).collect()}
+    # Elsewhere x starts both texts and stands before y once in three times; x never follows y but once.
+    assert found[1] == pytest.approx((0 + 50 * np.log(1 / 3) + 49 * np.log(1 / 1)) / 100)
+    assert found[3] == pytest.approx((0 + np.log(1 / 52)) / 2)
+
+
 @pytest.mark.parametrize("share, parts", [(0, 1), (0.002, 2), (1, 3)])
 def test_language_model_scores_equal_a_plain_count(spark, docs, share, parts):
     lists = [(r["doc_id"], ["", *words_of(r["text"])]) for r in docs.collect()]
-    pairs, places, before, alone = Counter(), Counter(), Counter(), Counter()
-    for _, words in lists:
-        own = list(zip(words, words[1:]))
-        pairs.update(own), places.update(set(own)), before.update(words[:-1]), alone.update(words[1:])
-    total = sum(alone.values())
+    counts = [(Counter(zip(w, w[1:])), Counter(w[:-1]), Counter(w[1:])) for _, w in lists]
+    pairs, before, alone = (sum(x, Counter()) for x in zip(*counts))
     expected = {}
-    for doc, words in lists:
-        logs = [np.log(pairs[p] / before[p[0]] if places[p] > 1 else 0.4 * alone[p[1]] / total) for p in zip(words, words[1:])]
+    for (doc, words), (own_pairs, own_before, own_alone) in zip(lists, counts):
+        others = alone.total() - own_alone.total()
+        logs = []
+        for a, b in zip(words, words[1:]):
+            seen, word = pairs[a, b] - own_pairs[a, b], alone[b] - own_alone[b]
+            logs.append(np.log(seen / (before[a] - own_before[a]) if seen else 0.4 * (word or 0.4) / others))
         expected[doc] = (len(logs), pytest.approx(np.mean(logs)) if logs else None)
     found = language_model_scores(docs, share=share, parts=parts).collect()
     assert {r["doc_id"]: (r["n_words"], r["score"]) for r in found} == expected
