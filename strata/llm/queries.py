@@ -81,7 +81,7 @@ def licenses_found(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the three-line passages that stand earlier in the corpus."""
+    """Every document without the three-sentence passages that stand earlier in the corpus."""
     return without_repeated_lines(table(spark, data_dir, "documents"))
 
 

@@ -1,8 +1,9 @@
-"""Removal of passages that repeat across a corpus, by windows of consecutive lines."""
+"""Removal of passages that repeat across a corpus, by windows of consecutive sentences."""
 
 from __future__ import annotations
 
-import numpy as np
+import re
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,42 +13,66 @@ from strata.llm.tables import texts_of, written
 SPACE = " \t\x0b\f\r"
 
 
+# A sentence, or 16 words of a longer one; never more than a line.  Java and Python read it alike.
+_WORD = f"[^{SPACE}\n。！？]++"
+UNIT = f"(?:{_WORD}(?<![.!?])[{SPACE}]++){{0,15}}(?:{_WORD}[。！？]*+|[。！？]++)"
+
+
+def _line_without(line: str, starts: list[int], gone: list[bool]) -> str:
+    """A line without some of its units, which begin at ``starts``."""
+    kept = [line[a:b] for a, b, out in zip(starts, [*starts[1:], len(line)], gone) if not out]
+    line = line[: starts[0]] + "".join(kept)
+    return line.rstrip(SPACE) if gone[-1] else line
+
+
 def _without(texts: pa.Array, starts: pa.Array, width: pa.Array) -> pa.Array:
-    """Texts without the solid lines that the windows at ``starts`` cover."""
-    kept = []
+    """Texts without the units that the windows at ``starts`` cover, and without lines that lose all of theirs."""
+    kept, unit = [], re.compile(UNIT)
     for text, found, n in zip(texts.to_pylist(), starts.to_pylist(), width.to_pylist()):
         if not found:
             kept.append(text)
             continue
-        lines = text.split("\n")
-        solid = np.array([i for i, line in enumerate(lines) if line.strip(SPACE)])
-        covered = np.unique(np.add.outer(np.array(found), np.arange(n)))
-        gone = set(solid[covered].tolist())
-        kept.append("\n".join(line for i, line in enumerate(lines) if i not in gone))
+        covered = {start + k for start in found for k in range(n)}
+        lines, at = [], 0
+        for line in text.split("\n"):
+            units = [x.start() for x in unit.finditer(line)]
+            gone = [at + k in covered for k in range(len(units))]
+            at += len(units)
+            if not any(gone):
+                lines.append(line)
+            elif not all(gone):
+                lines.append(_line_without(line, units, gone))
+        kept.append("\n".join(lines))
     return pa.array(kept, pa.string())
 
 
 def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 3) -> DataFrame:
     """One row per document with its text less the passages that stand earlier in the corpus.
 
-    A passage is ``width`` consecutive lines, compared without the white space around them;
-    blank lines are passed over and always stay.  The first occurrence by document id and
-    place stays, the lines that later ones cover go, so every distinct line is kept somewhere.
-    Documents of fewer lines, and empty or NULL texts, stay as they are (NULL becomes empty).
-    Rows that repeat an id and its text are alike.  Returns ``doc_id``, ``text``,
-    ``n_lines`` (that are not blank) and ``n_removed``.
+    A passage is ``width`` consecutive sentences, compared without the white space around them.
+    Sentences end with their line at the latest, and those of more than 16 words count as
+    several, so 50 words from the start of a sentence always hold a passage of three.  A text
+    of fewer sentences is one passage, which only equal texts share.  Blank lines are passed
+    over and always stay.  The first occurrence by document id and place stays, the sentences
+    that later ones cover go, so every distinct sentence is kept somewhere.  Empty and NULL
+    texts become or stay empty.  Rows that repeat an id and its text are alike.  Returns
+    ``doc_id``, ``text``, ``n_lines`` (that are not blank) and ``n_removed`` (of them, those
+    that went whole).
     """
     texts = texts_of(docs, id_col, text_col).withColumn("key", F.xxhash64("text"))
     solid = f"filter(transform(split(text, '\n'), x -> btrim(x, '{SPACE}')), x -> x <> '')"
-    hashes = ", ".join(f"lines[i + {k}]" for k in range(width))
-    windows = texts.select("doc_id", "key", F.expr(solid).alias("lines")).filter(F.size("lines") >= width)
-    windows = windows.select("doc_id", "key", F.posexplode(F.expr(f"transform(sequence(0, size(lines) - {width}), i -> xxhash64({hashes}))")).alias("start", "window"))
+    # Past the end of a short text get() gives NULL, which the hash passes over.
+    hashes = ", ".join(f"get(units, i + {k})" for k in range(width))
+    windows = texts.select("doc_id", "key", F.regexp_extract_all("text", F.lit(UNIT), F.lit(0)).alias("units"))
+    hashes = f"IF(size(units) = 0, array(), transform(sequence(0, greatest(0, size(units) - {width})), i -> xxhash64({hashes})))"
+    windows = windows.select("doc_id", "key", F.posexplode(F.expr(hashes)).alias("start", "window"))
     windows = written(windows, "windows")
     cleaned = F.arrow_udf(_without, "string")
     place = F.struct("doc_id", "start", "key")
     first = windows.groupBy("window").agg(F.min(place).alias("first"), F.max(place).alias("last")).filter("first <> last")
     later = windows.join(first.select("window", "first"), "window").filter(place != F.col("first"))
     covered = later.groupBy("doc_id", "key").agg(F.collect_set("start").alias("starts"))
+    covered = written(covered, "covered")
     found = texts.hint("merge").join(covered, ["doc_id", "key"], "left")
     count = F.expr(f"size({solid})")
     found = found.select("doc_id", cleaned("text", "starts", F.lit(width)).alias("cleaned"), count.alias("n_lines"))

@@ -182,6 +182,19 @@ def test_repeated_passages_leave_their_first_occurrence(spark):
     assert found == {1: (rows[0][1], 0), 2: ("x\ny", 3), 3: ("a\nb", 0), 4: ("", 0), 5: ("q", 3)}
 
 
+def test_repeated_passages_within_long_lines_go(spark):
+    """Passages of one or two lines, without sentence ends too, and copies of short texts."""
+    passage = "It rained all day.  Nobody went out! Was it cold?"
+    long = " ".join(WORDS[:50])
+    rows = [(1, f"First. {passage} Last."), (2, f" Other. {passage}\t\n\nEnd."), (3, f"{passage} New."), (4, f"{long} x"), (5, f"Begin.\n{long} y"),
+            (6, "Short text."), (7, " Short text.\n"), (8, "雨。風！雪？ 终"), (9, "新。雨。風！雪？")]
+    found = {r["doc_id"]: (r["text"], r["n_lines"], r["n_removed"]) for r in without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {
+        1: (rows[0][1], 1, 0), 2: (" Other.\n\nEnd.", 2, 0), 3: ("New.", 1, 0), 4: (rows[3][1], 1, 0), 5: (f"Begin.\n{WORDS[48]} {WORDS[49]} y", 2, 0),
+        6: ("Short text.", 1, 0), 7: ("", 1, 1), 8: (rows[7][1], 1, 0), 9: ("新。", 1, 0),
+    }
+
+
 def test_licence_notices_are_found_whole(spark):
     filler = " ".join(WORDS[:97])
     rows = [(1, f"{filler} Released under the MIT License. {filler}"), (2, filler), (3, None), (4, "MIT License"),
