@@ -9,6 +9,7 @@ from strata.llm.tables import texts_of, written
 
 # Usual notices of common licences: name and text.
 NOTICES = [
+    ("All-Rights-Reserved", "All rights reserved"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license"),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
@@ -25,13 +26,17 @@ NOTICES = [
 WIDTH = 5
 
 
-def _shingles(text: str) -> Column:
-    """Hashes of all runs of five words, in order; words are letters and digits in lower case."""
-    words = f"filter(split(lower({text}), '[^\\\\p{{L}}\\\\p{{N}}]+'), x -> x <> '')"
-    run = ", ".join(f"w[i + {k}]" for k in range(WIDTH))
-    found = f"CASE WHEN size(w) >= {WIDTH} THEN transform(sequence(0, size(w) - {WIDTH}), i -> xxhash64({run})) ELSE array() END"
+def _words(text: str) -> str:
+    """SQL of the words of a text: letters and digits in lower case."""
+    return f"filter(split(lower({text}), '[^\\\\p{{L}}\\\\p{{N}}]+'), x -> x <> '')"
+
+
+def _shingles(text: str, width: int) -> Column:
+    """Hashes of all runs of ``width`` words, in order."""
+    run = ", ".join(f"w[i + {k}]" for k in range(width))
+    found = f"CASE WHEN size(w) >= {width} THEN transform(sequence(0, size(w) - {width}), i -> xxhash64({run})) ELSE array() END"
     # The one-element transform gives the words a name, so that they are split once.
-    return F.expr(f"transform(array({words}), w -> {found})[0]")
+    return F.expr(f"transform(array({_words(text)}), w -> {found})[0]")
 
 
 def _bands(shingles: str, bands: int) -> Column:
@@ -43,37 +48,41 @@ def license_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, i
     """One row per document and licence whose notice it holds.
 
     A notice is found where a window of the text holds at least ``percent`` of its five-word
-    shingles.  Notices need five words or more; they are grouped by length, and the windows of
+    shingles; a notice of fewer words is one shingle.  Notices are grouped by length, and the windows of
     a group are twice its length and overlap by half, so every notice lies whole in one.  Bands
     of one MinHash each retrieve the notices of a window: with 128 bands the least similar
     match, one shingle of 12, is missed with a probability of 2e-5.  Windows that share no
     shingle with any notice are left out beforehand, since they hold none.  Returns ``doc_id``,
     ``license``, ``word`` (number of the first word of the first window) and ``held`` (largest
-    share of a notice's shingles).  NULL and short texts have no rows.
+    share of a notice's shingles).  NULL and empty texts have no rows.
     """
     spark: SparkSession = docs.sparkSession
     known = spark.createDataFrame([(i, *x) for i, x in enumerate(notices)], "notice int, license string, text string")
-    known = known.select("notice", "license", F.array_distinct(_shingles("text")).alias("own")).filter("size(own) > 0")
+    known = known.withColumn("width", F.least(F.lit(WIDTH), F.size(F.expr(_words("text"))))).filter("width > 0")
+    own = F.coalesce(*[F.when(F.col("width") == k, F.array_distinct(_shingles("text", k))) for k in range(1, WIDTH + 1)])
+    known = known.select("notice", "license", "width", own.alias("own"))
     # Notices are a short list given by the caller, so their shingles fit into the query.
-    shingles = known.withColumn("reach", F.expr("CAST(pow(2, ceil(log2(size(own) + 4))) AS INT)")).collect()
+    shingles = known.withColumn("reach", F.expr("CAST(pow(2, ceil(log2(size(own) + width - 1))) AS INT)")).collect()
     if not shingles:
         return texts_of(docs, id_col, text_col).filter("false").selectExpr("doc_id", "'' AS license", "0 AS word", "0D AS held")
-    every = F.array(*[F.lit(x) for x in sorted({s for r in shingles for s in r["own"]})])
-    found = texts_of(docs, id_col, text_col).select("doc_id", _shingles("text").alias("shingles"))
-    found = written(found.filter(F.arrays_overlap("shingles", every)), "candidates")
+    found = {}
+    for width in sorted({r["width"] for r in shingles}):
+        every = F.array(*[F.lit(x) for x in sorted({s for r in shingles if r["width"] == width for s in r["own"]})])
+        texts = texts_of(docs, id_col, text_col).select("doc_id", _shingles("text", width).alias("shingles"))
+        found[width] = written(texts.filter(F.arrays_overlap("shingles", every)), "candidates")
 
     windows = None
-    for reach in sorted({r["reach"] for r in shingles}):
-        own = F.array(*[F.lit(x) for x in sorted({s for r in shingles if r["reach"] == reach for s in r["own"]})])
+    for width, reach in sorted({(r["width"], r["reach"]) for r in shingles}):
+        own = F.array(*[F.lit(x) for x in sorted({s for r in shingles if (r["width"], r["reach"]) == (width, reach) for s in r["own"]})])
         starts = F.explode(F.expr(f"sequence(0, greatest(0, size(shingles) - 1), {reach})")).alias("word")
-        part = found.select("doc_id", "shingles", starts)
-        part = part.select("doc_id", "word", F.lit(reach).alias("reach"), F.expr(f"slice(shingles, word + 1, {2 * reach - WIDTH + 1})").alias("window"))
+        part = found[width].select("doc_id", "shingles", starts)
+        part = part.select("doc_id", "word", F.lit(width).alias("width"), F.lit(reach).alias("reach"), F.expr(f"slice(shingles, word + 1, {2 * reach - width + 1})").alias("window"))
         part = part.filter(F.arrays_overlap("window", own))
         windows = part if windows is None else windows.union(part)
-    templates = spark.createDataFrame(shingles, "notice int, license string, own array<bigint>, reach int")
+    templates = spark.createDataFrame(shingles, "notice int, license string, width int, own array<bigint>, reach int")
     templates = templates.select("*", F.posexplode(_bands("own", bands)).alias("band", "low"))
     signed = windows.select("*", F.posexplode(_bands("window", bands)).alias("band", "low"))
-    matched = signed.join(F.broadcast(templates), ["reach", "band", "low"])
+    matched = signed.join(F.broadcast(templates), ["width", "reach", "band", "low"])
     held = F.size(F.array_intersect("window", "own")) / F.size("own")
     matched = matched.select("doc_id", "license", "word", held.alias("held")).filter(F.col("held") * 100 >= percent)
     return matched.groupBy("doc_id", "license").agg(F.min("word").alias("word"), F.max("held").alias("held"))

@@ -203,6 +203,14 @@ def test_licence_notices_are_found_whole(spark):
     assert sorted((r["doc_id"], r["license"]) for r in found) == [(1, "MIT"), (5, "CC-BY-NC-4.0"), (5, "GPL-3.0")]
 
 
+def test_short_licence_notices_are_found(spark):
+    filler = " ".join(WORDS[:97])
+    rows = [(1, f"{filler}\nAll rights reserved.\n{filler}"), (2, "All rights\nreserved"), (3, "All rights are reserved"), (4, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted((r["doc_id"], r["license"], r["held"]) for r in license_notices(docs).collect()) == [(1, "All-Rights-Reserved", 1), (2, "All-Rights-Reserved", 1)]
+    assert [r["doc_id"] for r in license_notices(docs, [("one word", "are"), ("none", "...")]).collect()] == [3]
+
+
 def test_language_model_scores_by_hand(spark):
     rows = [(1, "a b"), (2, "A b c"), (3, None)]
     found = {r["doc_id"]: r for r in language_model_scores(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
