@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 from strata.llm.exact_duplicates import exact_duplicates
 from strata.llm.language_model import language_model_scores
 from strata.llm.licenses import license_notices
+from strata.llm.manifest import folded, merkle_manifest, proof_text, row_digest
 from strata.llm.mixing import mix_sources
 from strata.llm.near_duplicates import near_duplicates
 from strata.llm.near_vectors import near_vectors
+from strata.llm.ordered_packing import pack_in_order
 from strata.llm.packing import pack
 from strata.llm.quality import fit_quality
 from strata.llm.repeated_lines import without_repeated_lines
 from strata.llm.tokens import token_counts, token_pieces
+from strata.llm.whitening import whitened
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -88,3 +91,33 @@ def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def corpus_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean log score of every document under a language model of all documents."""
     return language_model_scores(table(spark, data_dir, "documents"))
+
+
+def sequences_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place of every document piece in sequences of 4096 tokens that keep the documents' order."""
+    laid = pack_in_order(table(spark, data_dir, "documents"), vocabulary("word_bpe_49k.json"))
+    return laid.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 16 whitened components of every embedding, one row each."""
+    rows = whitened(table(spark, data_dir, "embeddings"), shift=1_000_000)
+    parts = rows.select("vec_id", "n", "deviation", "identity_error", F.posexplode(F.arrays_zip("whitened", "explained")).alias("component", "part"))
+    return parts.select("vec_id", (F.col("component") + 1).alias("component"), "n", "deviation", "part.whitened", "part.explained", "identity_error")
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle proof of every document, tried on texts of which a third lost their capitals."""
+    docs = table(spark, data_dir, "documents")
+
+    def leaf(text: Column) -> Column:
+        return row_digest([F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text])
+
+    lowered = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    tampered = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, leaf(lowered))
+    proofs = merkle_manifest(docs.select("doc_id", "lang", leaf(F.col("text")).alias("leaf"), tampered.alias("tampered")))
+    found = proofs.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(proof_text(F.col("path")), 256).alias("proof_sha256"),
+        folded(F.coalesce("tampered", "leaf"), F.col("path")).alias("folded_root"),
+    )
+    return found.withColumn("verified", F.col("folded_root") == F.col("root"))
