@@ -77,8 +77,6 @@ def leading_eigenpairs(matrix: np.ndarray, most: int) -> tuple[np.ndarray, np.nd
     while len(values) < min(most, len(unit)):
         number = len(values) + 1
         low, high, above_low, above_high = _isolated(diagonal, off, number, -same, 1 + same, same)
-        if high <= len(unit) * same:
-            break
         block = random.standard_normal((len(unit), above_low - above_high))
         if above_low - above_high == 1:
             value, vector = _rayleigh(unit, (diagonal, off), number, low, high, block[:, 0], vectors)
@@ -88,8 +86,11 @@ def leading_eigenpairs(matrix: np.ndarray, most: int) -> tuple[np.ndarray, np.nd
                 block = np.linalg.solve(unit - (low + high) / 2 * np.eye(len(unit)) + EPS * np.eye(len(unit)), block)
                 block, _ = np.linalg.qr(block - vectors.T @ (vectors @ block))
             found = block.T
+        sizes = [float(v @ unit @ v) for v in found]
+        if min(sizes) <= len(unit) * same:
+            break
         vectors = np.vstack([vectors, found])
-        values += [float(v @ unit @ v) for v in found]
+        values += sizes
     order = np.argsort(-np.array(values), kind="stable")[:most] if values else []
     return np.array(values)[order] * scale, vectors[order]
 
@@ -214,9 +215,9 @@ def whitened(
     over the entries of ``(n * x - S) ** 2``, S their sum), ``explained`` (share of the total
     variance per component) and ``identity_error`` (largest entry by which the covariance of
     the whitened fit misses the identity).  Vectors of different lengths are fitted apart;
-    empty ones have no entries to fit and are left out.
-    There are fewer components where the vectors span fewer dimensions, none for a single
-    distinct vector.  Repeated ids are rows of their own; an empty table gives none.
+    empty ones are left out.  There are fewer components where the vectors span fewer
+    dimensions, none for a single distinct vector.  Repeated ids are rows of their own; an
+    empty table gives none.
     """
     rows = grid_vectors(table, id_col, vector_col, scale, shift)
     fits, errors = fit_whitening(written(rows.select("x").distinct(), "fit-vectors"), components)
