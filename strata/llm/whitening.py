@@ -187,7 +187,7 @@ def fit_whitening(vectors: DataFrame, components: int = 16) -> tuple[dict[int, W
         w = fits[m.shape[1]].apply(m)
         return np.concatenate([w.sum(axis=0), (w.T @ w).ravel()])
 
-    errors = {}
+    errors = dict.fromkeys(fits, 0.0)
     for size, total in _summed(vectors, products, "double").items():
         n, k = fits[size].n, len(fits[size].axes)
         mean, second = total[:k] / n, total[k:].reshape(k, k) / n
