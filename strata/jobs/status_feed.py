@@ -12,10 +12,12 @@ from strata.functions.dates import load_date
 from strata.functions.hashing import with_row_hash
 from strata.operators.conform import normalize_types
 from strata.operators.incremental import filter_after_watermark, high_watermark
+from strata.operators.profile import file_health, file_inventory
 from strata.operators.scd import current_rows, scd2_refresh, with_scd2_columns
 from strata.jobs.common import HISTORY_UNTIL, SECOND_RUN_FROM, job_store, read
 from strata.plans.gold import load_scd2_dimension, stage_dimension
-from strata.plans.silver import decorate, load_silver, replay_silver
+from strata.plans.silver import decorate, load_silver
+from strata.plans.silver_runs import replay_silver
 from strata.sources.store import TableStore
 
 FEED = "unit_status_raw"
@@ -274,14 +276,7 @@ JOIN r b ON b.status_key = h.status_key AND b.ELT_VALID_FROM = nx.nd AND b.ELT_S
 
 
 def silver_storage_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """File health of the status silver table after a backfill (one closed segment per
-    day) and again after compacting its history, from the files of each version."""
-    from strata.operators.profile import file_health, file_inventory
-    from strata.plans.silver import compact_history
-
-    store = job_store(spark, "storage_health")
-    replay_silver(store, bronze(spark, data_dir), SILVER, KEYS, LOAD_COL, table_name=FEED)
-    before = store.state(SILVER).files
-    compact_history(store, SILVER)
-    after = store.state(SILVER).files
-    return file_health(file_inventory(spark, {SILVER: before, f"{SILVER} compacted": after}))
+    """File health of the status tables of all layers after the dimension chain, each by the
+    files that its catalog entry reads."""
+    status_dimension_chain(spark, data_dir)
+    return file_health(file_inventory(spark, {t: spark.table(t).inputFiles() for t in (SILVER, STAGING, GOLD)}))

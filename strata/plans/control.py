@@ -6,7 +6,6 @@ goes on.  Only the control rows (configuration, tens of rows) reach the driver.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Row, functions as F
@@ -139,6 +138,3 @@ def load_from_control_gold(store: TableStore, control: DataFrame) -> list[tuple]
             results.append((r["ELT_PIPELINE_DK"], proc, source, target, "Failure", 0, str(exc) or type(exc).__name__))
     return results
 
-
-def midnight(d: dt.date | None) -> dt.datetime | None:
-    return dt.datetime.combine(d, dt.time()) if d is not None else None

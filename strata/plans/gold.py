@@ -23,7 +23,7 @@ from strata.plans.runlog import (
     new_run_id,
     now,
 )
-from strata.plans.silver import SEGMENT, parse_keys
+from strata.plans.silver import SEGMENT, closed_files, parse_keys
 from strata.sources.store import TableNotFound, TableStore
 
 
@@ -115,7 +115,7 @@ def load_scd2_dimension(
             store.replace(target, stg)
         else:
             state = store.state(target)
-            kept = list(state.meta.get("closed_files", []))
+            kept = closed_files(state)
             current = store.read_commit(state, [f for f in state.files if f not in kept])
             merged = scd2_upsert(current, stg, keys, cols, with_action=True)
             segment = F.when(F.col(ACTION).isin("history", "close"), F.lit("closed")).otherwise(F.lit("current"))
@@ -123,7 +123,7 @@ def load_scd2_dimension(
                 "closed": F.count_if(F.col(ACTION) == "close"),
                 "inserted": F.count_if(F.col(ACTION) == "insert"),
             }, drop=[ACTION], keep=kept, split=SEGMENT, split_values=("closed", "current"))
-            store.commit(staged, meta={"closed_files": kept + [f for f in staged.files if f.endswith(f"{SEGMENT}=closed")]})
+            store.commit(staged)
             m = staged.metrics
             closed, inserted = int(m["closed"]), int(m["inserted"])
     except Exception as exc:
@@ -168,25 +168,23 @@ def load_fact(
     on: Sequence[str] = (DEFAULT_SCD2.hash,),
     log_table: str = LOAD_LOG_TABLE,
     source_name: str | None = None,
-    token: str | None = None,
+    step: tuple[str, Sequence] | None = None,
 ) -> LoadResult:
     """Append-only fact: the first run copies the source; later runs append, as one
     all-or-nothing step, the source rows whose ``on`` values the fact does not hold
     (the change hash by default; add the business key to keep new keys with seen
-    values).  Loaded rows never change.  A call whose ``token`` is already committed
+    values).  Loaded rows never change.  A ``step`` of a stream that is already committed
     appends nothing."""
     start = now()
     name = source_name or (source if isinstance(source, str) else "dataframe")
     try:
         src = _source(store, source)
-        if token is not None and store.has_token(target, token):
+        if step is not None and store.is_done(target, *step):
             m = {"rows": 0}
         elif not store.exists(target):
-            store.abandon_pending(target)
-            _, m = store.replace(target, src, token=token)
+            _, m = store.replace(target, src, step=step)
         else:
-            store.abandon_pending(target)
-            _, m = store.append(target, new_rows_by_hash(store.read(target), src, list(on)), token=token)
+            _, m = store.append(target, new_rows_by_hash(store.read(target), src, list(on)), step=step)
     except Exception as exc:
         _log_load(store, log_table, "load_fact", name, target, start, 0, str(exc) or type(exc).__name__)
         raise
@@ -194,23 +192,12 @@ def load_fact(
     return LoadResult(run_id, "Success", int(m["rows"]))
 
 
-def resolve(spark: SparkSession, store: TableStore, name: str) -> DataFrame | None:
-    """A table or view of the Spark catalog, else a table of the store, else None."""
-    try:
-        if spark.catalog.tableExists(name):
-            return spark.table(name)
-    except Exception:
-        pass
-    return store.read(name) if store.exists(name) else None
-
-
 def materialize(spark: SparkSession, store: TableStore, source: str, target: str) -> bool:
-    """Drop and recreate ``target`` from a named view or table; returns False, changing
-    nothing, when the source does not exist."""
-    df = resolve(spark, store, source)
-    if df is None:
+    """Drop and recreate ``target`` from a named view or table of the catalog; returns False,
+    changing nothing, when the source does not exist."""
+    if not spark.catalog.tableExists(source):
         return False
-    store.replace(target, df)
+    store.replace(target, spark.table(source))
     return True
 
 
@@ -218,14 +205,14 @@ def copy_current_tables(
     store: TableStore, source_namespace: str, prefix: str, target_namespace: str,
     cols: Scd2Columns = DEFAULT_SCD2,
 ) -> list[tuple[str, str, int]]:
-    """For each table whose name starts with the literal ``prefix``, reload its current
-    rows into the target namespace under the name without the prefix."""
-    out = []
-    for table in store.tables(source_namespace):
+    """For each catalog table whose name starts with the literal ``prefix``, reload its
+    current rows into the target namespace under the name without the prefix."""
+    spark, out = store.spark, []
+    for table in sorted(t.name for t in spark.catalog.listTables(source_namespace) if not t.isTemporary):
         if not table.startswith(prefix) or len(table) == len(prefix):
             continue
         tgt = table[len(prefix):]
-        _, m = store.replace(f"{target_namespace}.{tgt}", current_rows(store.read(f"{source_namespace}.{table}"), cols))
+        _, m = store.replace(f"{target_namespace}.{tgt}", current_rows(spark.table(f"{source_namespace}.{table}"), cols))
         out.append((table, tgt, int(m["rows"])))
     return out
 
@@ -238,6 +225,5 @@ __all__ = [
     "load_scd2_dimension",
     "load_snapshot_dimension",
     "materialize",
-    "resolve",
     "stage_dimension",
 ]

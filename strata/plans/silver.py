@@ -30,7 +30,7 @@ from strata.functions.hashing import with_row_hash
 from strata.operators.incremental import filter_after_watermark
 from strata.operators.scd import ACTION, latest_per_key, scd2_refresh, with_scd2_columns
 from strata.plans.runlog import now
-from strata.sources.store import Staged, TableStore
+from strata.sources.store import Commit, Staged, TableStore
 
 # Column naming the segment a row is written to; it is not stored.
 SEGMENT = "strata_segment"
@@ -60,8 +60,7 @@ class PreparedSilver:
 
     staged: Staged | None
     result: SilverResult
-    token: str | None
-    closed_files: list[str] = field(default_factory=list)
+    step: tuple[str, Sequence] | None
 
 
 def parse_keys(key_field: str | Sequence[str] | None) -> list[str]:
@@ -72,7 +71,13 @@ def parse_keys(key_field: str | Sequence[str] | None) -> list[str]:
     return [k.strip() for k in items if k and k.strip()]
 
 
-def _midnight(d: dt.date | None) -> dt.datetime | None:
+def closed_files(state: Commit) -> list[str]:
+    """Folders of a table's version that hold only closed rows, which no run changes again."""
+    return [f for f in state.files if f.endswith(f"{SEGMENT}=closed")]
+
+
+def midnight(d: dt.date | None) -> dt.datetime | None:
+    """A date as the time it starts."""
     return dt.datetime.combine(d, dt.time()) if d is not None else None
 
 
@@ -105,7 +110,7 @@ def prepare_silver(
     table_name: str | None = None,
     duplicates: str = "keep",
     null_safe: bool = False,
-    token: str | None = None,
+    step: tuple[str, Sequence] | None = None,
     cols: Scd2Columns = DEFAULT_SCD2,
     check_empty: bool = True,
 ) -> PreparedSilver:
@@ -114,12 +119,12 @@ def prepare_silver(
     start = now()
     keys = parse_keys(keys)
     name = table_name or target
-    if token is not None and store.has_token(target, token):
+    if step is not None and store.is_done(target, *step):
         c = store.state(target)
         w = silver_watermark(store, target, cols)
-        return PreparedSilver(None, SilverResult("Success", 0, c.rows if c else 0, _midnight(w), name, "",
+        return PreparedSilver(None, SilverResult("Success", 0, c.rows if c else 0, midnight(w), name, "",
                                                  start, now(), target), None)
-    abandoned = store.abandon_pending(target)
+    abandoned = store.pending(target)
     state = store.state(target)
     first = state is None
     before = silver_watermark(store, target, cols) if not first else None
@@ -131,7 +136,7 @@ def prepare_silver(
     batch = bronze if first else filter_after_watermark(bronze, load_col, before, fmt)
     if check_empty and batch.isEmpty():
         rows = state.rows if state else 0
-        res = SilverResult("Success", 0, rows, _midnight(before), name, "", start, now(), target, abandoned,
+        res = SilverResult("Success", 0, rows, midnight(before), name, "", start, now(), target, abandoned,
                            rows_before=rows)
         return PreparedSilver(None, res, None)
     if not first and not keys:
@@ -154,24 +159,22 @@ def prepare_silver(
     }
     if first:
         staged = store.stage(target, dec.withColumn(ACTION, F.lit("batch")), "replace", metrics=metrics, drop=[ACTION])
-        closed_files: list[str] = []
         kept_rows = 0
     else:
-        kept = list(state.meta.get("closed_files", []))
+        kept = closed_files(state)
         mixed = [f for f in state.files if f not in kept]
         history = store.read_commit(state, mixed)
         result = scd2_refresh(history, dec, keys, load_col, fmt, cols, with_action=True)
         segment = F.when(F.col(ACTION).isin("history", "closed_copy"), F.lit("closed")).otherwise(F.lit("current"))
         staged = store.stage(target, result.withColumn(SEGMENT, segment), "replace", metrics=metrics, drop=[ACTION],
                              keep=kept, split=SEGMENT, split_values=("closed", "current"))
-        closed_files = kept + [f for f in staged.files if f.endswith(f"{SEGMENT}=closed")]
-        kept_rows = sum(state.meta["file_rows"][f] for f in kept)
+        kept_rows = sum(state.parts[f].rows for f in kept)
     m = staged.metrics
     marks = [d for d in (before, m.get("watermark")) if d is not None]
     w = max(marks) if marks else None
-    res = SilverResult("Success", int(m["batch"]), kept_rows + staged.rows, _midnight(w), name, "", start, start,
+    res = SilverResult("Success", int(m["batch"]), kept_rows + staged.rows, midnight(w), name, "", start, start,
                        target, abandoned, closed_added=int(m["closed_added"]), rows_before=state.rows if state else 0)
-    return PreparedSilver(staged, res, token, closed_files)
+    return PreparedSilver(staged, res, step)
 
 
 def commit_silver(store: TableStore, prepared: PreparedSilver) -> SilverResult:
@@ -179,8 +182,7 @@ def commit_silver(store: TableStore, prepared: PreparedSilver) -> SilverResult:
     res = prepared.result
     if prepared.staged is not None:
         w = res.elt_load_time.date().isoformat() if res.elt_load_time else None
-        store.commit(prepared.staged, token=prepared.token,
-                     meta={"watermark": w, "closed_files": prepared.closed_files})
+        store.commit(prepared.staged, {"watermark": w}, prepared.step)
     res.end_time = now()
     return res
 
@@ -195,7 +197,7 @@ def load_silver(
     table_name: str | None = None,
     duplicates: str = "keep",
     null_safe: bool = False,
-    token: str | None = None,
+    step: tuple[str, Sequence] | None = None,
     cols: Scd2Columns = DEFAULT_SCD2,
     raise_errors: bool = False,
     check_empty: bool = True,
@@ -205,13 +207,13 @@ def load_silver(
 
     ``duplicates``: ``"keep"`` lets every batch row become current; ``"latest"`` keeps
     one row per key (latest load date, then largest hash); ``"error"`` rejects a batch
-    holding a key twice.  ``token`` makes the run idempotent: a run whose token is
-    already committed changes nothing.
+    holding a key twice.  ``step`` makes the run idempotent: a step of a stream that
+    is already committed changes nothing.
     """
     start = now()
     try:
         prepared = prepare_silver(store, bronze, target, keys, load_col, fmt, table_name, duplicates,
-                                  null_safe, token, cols, check_empty)
+                                  null_safe, step, cols, check_empty)
         res = commit_silver(store, prepared)
         res.start_time = start
         return res
@@ -223,118 +225,10 @@ def load_silver(
             before = silver_watermark(store, target, cols)
         except Exception:
             before = None
-        return SilverResult("Failure", 0, state.rows if state else 0, _midnight(before), table_name or target,
+        return SilverResult("Failure", 0, state.rows if state else 0, midnight(before), table_name or target,
                             str(exc) or type(exc).__name__, start, now(), target)
 
 
-def _replay_in_one_pass(store: TableStore, bronze: DataFrame, target: str, keys: list[str], load_col: str,
-                        fmt: str, cols: Scd2Columns, name: str) -> list[SilverResult]:
-    """Every day's silver state of a backfill from no table, computed in one job.
-
-    A row delivered on day p for a key whose next delivery is day n is current in the
-    states of days p..n-1 and is closed on day n once per row of day n with another
-    hash; rows of a NULL key stay current.  The states are written partitioned by day
-    and segment (current rows of each day, closed copies made on each day), then one
-    version per day is committed over that day's current folder and the closed folders
-    up to it, so the table is still replaced after each date."""
-    from pyspark.sql import Window
-
-    start = now()
-    vf, h = cols.valid_from, cols.hash
-    rows = decorate(bronze, keys, load_col, fmt, cols=cols).filter(F.col(vf).isNotNull())
-    names = rows.columns
-    per_day = {r[0]: r[1] for r in rows.groupBy(vf).count().collect()}
-    days = sorted(per_day)
-    if not days:
-        return []
-    present = F.lit(True)
-    for k in keys:
-        present = present & F.col(f"`{k}`").isNotNull()
-    keyed = rows.filter(present)
-    deliveries = keyed.select(*keys, vf).distinct()
-    nxt = deliveries.withColumn("_nd", F.lead(vf).over(Window.partitionBy(*keys).orderBy(vf)))
-    with_nd = keyed.join(nxt, [*keys, vf], "left").select(*names, "_nd")
-    loose = rows.filter(~present).withColumn("_nd", F.lit(None).cast("date"))
-    run_days = F.array(*[F.lit(d) for d in days])
-    current = with_nd.unionByName(loose).select(
-        *names,
-        F.explode(F.filter(run_days, lambda x: (x >= F.col(vf)) & (F.col("_nd").isNull() | (x < F.col("_nd")))))
-        .alias("strata_day"),
-        F.lit("current").alias(SEGMENT),
-    )
-    counts = keyed.groupBy(*[F.col(k).alias(f"_c{i}") for i, k in enumerate(keys)],
-                           F.col(vf).alias("_cd"), F.col(h).alias("_ch")).agg(F.count(F.lit(1)).alias("_cn"))
-    cond = F.col("_cd") == F.col("_nd")
-    for i, k in enumerate(keys):
-        cond = cond & (F.col(k) == F.col(f"_c{i}"))
-    pairs = with_nd.filter(F.col("_nd").isNotNull()).join(counts, cond).filter(F.col("_ch") != F.col(h))
-    closed = pairs.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), F.col("_cn").cast("int")))).select(
-        *[(F.date_add(F.col(vf), 1).alias(n) if n == cols.valid_to
-           else F.lit(0).cast(rows.schema[n].dataType).alias(n) if n == cols.current else F.col(n)) for n in names],
-        F.col("_nd").alias("strata_day"),
-        F.lit("closed").alias(SEGMENT),
-    )
-    write_id, data = store.write_folder(target, current.unionByName(closed), ["strata_day", SEGMENT])
-    sizes = {}
-    for r in store.spark.read.parquet(data).groupBy("strata_day", SEGMENT).count().collect():
-        sizes[(r[0], r[1])] = r[2]
-    schema = rows.schema
-    results, closed_upto, file_rows = [], [], {}
-    for d in days:
-        if sizes.get((d, "closed")):
-            folder = f"{data}/strata_day={d.isoformat()}/{SEGMENT}=closed"
-            closed_upto.append(folder)
-            file_rows[folder] = sizes[(d, "closed")]
-        cur = f"{data}/strata_day={d.isoformat()}/{SEGMENT}=current"
-        file_rows[cur] = sizes.get((d, "current"), 0)
-        c = store.commit_folders(target, write_id, [*closed_upto, cur], file_rows, schema,
-                                 {"watermark": d.isoformat(), "closed_files": list(closed_upto)})
-        results.append(SilverResult("Success", per_day[d], c.rows, _midnight(d), name, "", start, now(), target))
-    return results
-
-
-def replay_silver(
-    store: TableStore,
-    bronze: DataFrame,
-    target: str,
-    keys: Sequence[str] | str | None,
-    load_col: str,
-    fmt: str = LOAD_DATE_FORMAT,
-    cols: Scd2Columns = DEFAULT_SCD2,
-    one_pass: bool = True,
-    **kwargs,
-) -> list[SilverResult]:
-    """Backfill: one silver run per distinct non-NULL load date, oldest first.
-
-    Each run's batch is that date's rows, and silver is replaced after each date.  From
-    no table, every day's state is computed in one job and committed day by day; runs
-    are deterministic, so grouping them into one job gives the same states.  The dates
-    still to load are those after the silver watermark, so a backfill stopped midway
-    resumes from the last completed date with one run per remaining date; each day's
-    rows are then selected with a filter on the stored load-date column, which reaches
-    the Parquet scan.  Only the list of distinct dates reaches the driver.
-    """
-    from strata.functions.dates import load_date
-    from strata.operators.incremental import filter_on_day
-
-    key_list = parse_keys(keys)
-    plain = not kwargs.get("duplicates", "keep") != "keep" and not kwargs.get("null_safe")
-    if one_pass and plain and key_list and store.state(target) is None:
-        return _replay_in_one_pass(store, bronze, target, key_list, load_col, fmt, cols,
-                                   kwargs.get("table_name") or target)
-    done = silver_watermark(store, target, cols)
-    days_df = bronze.select(load_date(bronze, load_col, fmt).alias("d")).where(F.col("d").isNotNull()).distinct()
-    if done is not None:
-        days_df = days_df.where(F.col("d") > F.lit(done))
-    days = sorted(r[0] for r in days_df.collect())
-    results = []
-    for day in days:
-        batch = filter_on_day(bronze, load_col, day, fmt)
-        results.append(load_silver(store, batch, target, keys, load_col, fmt, cols=cols, raise_errors=True,
-                                   check_empty=False, **kwargs))
-    return results
-
-
 def compact_history(store: TableStore, target: str, cols: Scd2Columns = DEFAULT_SCD2) -> None:
     """Rewrite a type-2 table whose closed segments have piled up into one closed and
     one current segment (same rows), keeping its watermark."""
@@ -345,6 +239,4 @@ def compact_history(store: TableStore, target: str, cols: Scd2Columns = DEFAULT_
     segment = F.when(F.coalesce(F.col(cols.current) == 1, F.lit(False)), F.lit("current")).otherwise(F.lit("closed"))
     staged = store.stage(target, rows.withColumn(SEGMENT, segment), "replace", split=SEGMENT,
                          split_values=("closed", "current"))
-    meta = {k: v for k, v in state.meta.items() if k in ("watermark",)}
-    meta["closed_files"] = [f for f in staged.files if f.endswith(f"{SEGMENT}=closed")]
-    store.commit(staged, meta=meta)
+    store.commit(staged, state.meta)

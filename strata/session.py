@@ -1,8 +1,8 @@
 """Where the library keeps the tables and checkpoints it writes.
 
 On a cluster the session names a shared folder in ``spark.checkpoint.dir``; every job
-writes below it, so executors and a restarted driver see the same files.  Where the
-setting is missing the warehouse folder of the session is used instead.
+writes below it, so executors and a restarted driver see the same files.  Only a local
+session may do without: it uses its warehouse folder.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ def storage_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_strata"
         spark.sparkContext.setCheckpointDir(root + "/_checkpoints")
     return root.rstrip("/")

@@ -1,61 +1,69 @@
-"""Folder-based tables whose replacement and appends are all-or-nothing.
-
-No transactional table format is assumed, so a table is a folder holding immutable data
-folders and a log of one-row JSON commit records, all written by Spark:
-
-``<root>/<namespace>/<table>/data-<write id>/``  Parquet data of one write
-``<root>/<namespace>/<table>/_log/<version>/``    commit record: the data folders that
-                                                   make up the table at that version
-
-A reader uses the highest committed version only, so it sees the complete old state
-or the complete new one.  A write first writes its data folder, then commits.  A stop
-before the commit leaves only an invisible, recoverable data folder; the next write of
-the table finds the folder that no commit names and records it as abandoned in its own
-commit.  Nothing is deleted: old versions stay readable for audit and rollback.
-Replacing a table that the new state reads from is safe, because the new state goes to
-a new folder.  Single writer per table.
+"""Tables whose replacement and appends are all-or-nothing, readable by name.
+
+A table is a folder of immutable Parquet folders and one small record per version, which
+lists the folders that make it up.  A write first stores its data, then its record; readers
+use the newest record, so they see the whole old state or the whole new one.  After every
+commit the table's catalog entry follows, so ``spark.table("silver.x")`` gives the newest
+version.  Nothing is deleted: earlier versions stay readable.  One writer per table.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import json
 import uuid
-from dataclasses import dataclass, field
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
-
-_LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("version", T.LongType()),
-        T.StructField("kind", T.StringType()),
-        T.StructField("files", T.ArrayType(T.StringType())),
-        T.StructField("schema", T.StringType()),
-        T.StructField("rows", T.LongType()),
-        T.StructField("write_id", T.StringType()),
-        T.StructField("token", T.StringType()),
-        T.StructField("meta", T.StringType()),
-        T.StructField("committed_at", T.StringType()),
-    ]
-)
+
+from strata.sources import files
+
+# Columns of a table stored once for many versions: the run that added a row and the run that
+# closed it.  A version shows the rows added up to its run and not closed by then.
+ADDED, CLOSED = "strata_added", "strata_closed"
+
+
 class TableNotFound(LookupError):
     """The named table has no committed version (or was dropped)."""
 
 
+@dataclass(frozen=True)
+class Part:
+    """One data folder of a version: its row count and the columns it holds."""
+
+    rows: int
+    columns: tuple[str, ...]
+
+
 @dataclass(frozen=True)
 class Commit:
-    """One committed version of a table."""
+    """One committed version of a table.
+
+    ``steps`` holds the last step of every stream applied so far; ``as_of`` the run that the
+    version shows where its folders hold several."""
 
     version: int
-    kind: str
-    files: tuple[str, ...]
+    parts: dict[str, Part]
     schema: T.StructType
     rows: int
-    write_id: str
-    token: str | None = None
     meta: dict = field(default_factory=dict)
+    steps: dict[str, list] = field(default_factory=dict)
+    as_of: str | None = None
+    dropped: bool = False
+
+    @property
+    def files(self) -> tuple[str, ...]:
+        return tuple(self.parts)
+
+    def to_json(self) -> str:
+        return json.dumps(asdict(self) | {"schema": self.schema.jsonValue()}, default=str)
+
+    @classmethod
+    def from_json(cls, text: str) -> Commit:
+        record = json.loads(text)
+        parts = {f: Part(p["rows"], tuple(p["columns"])) for f, p in record["parts"].items()}
+        return cls(**record | {"parts": parts, "schema": T.StructType.fromJson(record["schema"])})
 
 
 @dataclass(frozen=True)
@@ -64,32 +72,20 @@ class Staged:
 
     table: str
     kind: str
-    write_id: str
-    data: str
     base: Commit | None
     schema: T.StructType
-    rows: int
+    parts: dict[str, Part]
     metrics: dict
-    files: tuple[str, ...] = ()
-    file_rows: dict = field(default_factory=dict)
     keep: tuple[str, ...] = ()
 
+    @property
+    def rows(self) -> int:
+        return sum(p.rows for p in self.parts.values())
 
-def one_row(spark: SparkSession, values: tuple, schema: T.StructType) -> DataFrame:
-    """A one-row DataFrame built from literals, planned in the JVM without Python
-    workers (small records such as commits and run logs)."""
-    cols = []
-    for v, f in zip(values, schema.fields):
-        if isinstance(f.dataType, T.ArrayType):
-            lit = F.array(*[F.lit(x) for x in v]) if v else F.array()
-        else:
-            lit = F.lit(v)
-        cols.append(lit.cast(f.dataType).alias(f.name))
-    return spark.range(1).select(*cols)
 
-
-def _now() -> str:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None).isoformat()
+def one_row(spark: SparkSession, values: tuple, schema: T.StructType) -> DataFrame:
+    """A one-row DataFrame built from literals, planned in the JVM without Python workers."""
+    return spark.range(1).select(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(values, schema.fields)])
 
 
 class TableStore:
@@ -98,14 +94,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        # Logs read once per store object and kept in step with its own writes.
-        self._logs: dict[str, list[dict]] = {}
-        # Data folders of each table: listed once per store object, then tracked.
-        self._written: dict[str, set[str]] = {}
-        # Half-done writes found and set aside, recorded by the table's next commit.
-        self._abandoned: dict[str, list[str]] = {}
-
-    # -- naming -----------------------------------------------------------------
+
     def path(self, name: str) -> str:
         parts = [p for p in name.split(".") if p]
         if not parts:
@@ -113,263 +102,189 @@ class TableStore:
         return "/".join([self.root, *parts])
 
     # -- reading ----------------------------------------------------------------
-    def _log(self, name: str) -> list[dict]:
-        if name not in self._logs:
-            try:
-                rows = self.spark.read.schema(_LOG_SCHEMA).json(self.path(name) + "/_log/*").collect()
-            except AnalysisException as exc:
-                if exc.getCondition() != "PATH_NOT_FOUND":
-                    raise
-                rows = []
-            self._logs[name] = sorted((r.asDict() for r in rows), key=lambda r: r["version"])
-        return self._logs[name]
-
-    def refresh(self, name: str | None = None) -> None:
-        """Forget cached logs, so changes by other writers are seen."""
-        for cache in (self._logs, self._written):
-            if name is None:
-                cache.clear()
-            else:
-                cache.pop(name, None)
+    def _records(self, name: str) -> list[str]:
+        return [n for n in files.names(self.spark, f"{self.path(name)}/_log") if n.endswith(".json")]
+
+    def _record(self, name: str, record: str) -> Commit:
+        return Commit.from_json(files.read_text(self.spark, f"{self.path(name)}/_log/{record}"))
+
+    def _newest(self, name: str) -> Commit | None:
+        records = self._records(name)
+        return self._record(name, records[-1]) if records else None
 
     def history(self, name: str) -> list[Commit]:
         """All committed versions, oldest first."""
-        return [self._commit(r) for r in self._log(name)]
-
-    @staticmethod
-    def _commit(r) -> Commit:
-        return Commit(
-            version=r["version"],
-            kind=r["kind"],
-            files=tuple(r["files"] or ()),
-            schema=T.StructType.fromJson(json.loads(r["schema"])) if r["schema"] else T.StructType([]),
-            rows=r["rows"] or 0,
-            write_id=r["write_id"],
-            token=r["token"],
-            meta=json.loads(r["meta"]) if r["meta"] else {},
-        )
+        return [self._record(name, r) for r in self._records(name)]
 
     def state(self, name: str) -> Commit | None:
-        """The latest committed version, or None if there is none or it is a drop."""
-        log = self._log(name)
-        if not log:
-            return None
-        c = self._commit(log[-1])
-        return None if c.kind == "drop" else c
+        """The newest version, or None if there is none or the table was dropped."""
+        newest = self._newest(name)
+        return None if newest is None or newest.dropped else newest
 
     def exists(self, name: str) -> bool:
         return self.state(name) is not None
 
     def read(self, name: str, missing_ok: bool = False) -> DataFrame | None:
-        """The table's latest version.  A missing table raises ``TableNotFound``, or
-        gives None with ``missing_ok`` (a load then knows it is the first one)."""
-        c = self.state(name)
-        if c is None:
+        """The table's newest version.  A missing table raises ``TableNotFound``, or gives
+        None with ``missing_ok`` (a load then knows it is the first one)."""
+        state = self.state(name)
+        if state is None:
             if missing_ok:
                 return None
             raise TableNotFound(f"table {name} does not exist")
-        return self.read_commit(c)
+        return self.read_commit(state)
 
-    def read_commit(self, c: Commit, files: tuple[str, ...] | list[str] | None = None) -> DataFrame:
-        """Rows of a committed version, or of some of its data folders."""
-        chosen = c.files if files is None else tuple(files)
+    def read_commit(self, c: Commit, files: Sequence[str] | None = None, runs: bool = False) -> DataFrame:
+        """Rows of a version, or of some of its folders; with ``runs``, the rows of all runs
+        that its folders hold, with the columns ``ADDED`` and ``CLOSED``."""
+        chosen = list(c.files if files is None else files)
         if not chosen:
             return self.spark.createDataFrame([], c.schema)
-        return self.spark.read.schema(c.schema).parquet(*chosen)
+        if c.as_of is None:
+            return self.spark.read.schema(c.schema).parquet(*chosen)
+        rows = self.spark.read.schema(T.StructType(list(c.schema.fields)).add(ADDED, "date").add(CLOSED, "date")).parquet(*chosen)
+        return rows if runs else rows.filter(_shown(c.as_of)).drop(ADDED, CLOSED)
 
-    def has_token(self, name: str, token: str) -> bool:
-        """Whether a commit carrying this idempotency token exists."""
-        return any(r["token"] == token for r in self._log(name))
+    def is_done(self, name: str, stream: str, step: Sequence) -> bool:
+        """Whether a commit already holds this step of a stream (steps only grow)."""
+        newest = self._newest(name)
+        return newest is not None and newest.steps.get(stream, []) >= list(step)
 
     def tables(self, namespace: str) -> list[str]:
         """Names (without namespace) of the live tables of a namespace."""
-        try:
-            files = (
-                self.spark.read.schema(_LOG_SCHEMA).json(f"{self.root}/{namespace}/*/_log/*")
-                .select(F.input_file_name().alias("f")).distinct().collect()
-            )
-        except AnalysisException:
-            return []
-        prefix = f"{self.root}/{namespace}/"
-        names = set()
-        for r in files:
-            f = r["f"]
-            at = f.find(prefix)
-            rest = f[at + len(prefix):] if at >= 0 else f.split(f"/{namespace}/", 1)[-1]
-            names.add(rest.split("/", 1)[0])
-        return sorted(n for n in names if self.exists(f"{namespace}.{n}"))
-
-    # -- writing ----------------------------------------------------------------
-    def _data_ids(self, name: str) -> set[str]:
-        if name not in self._written:
-            try:
-                listed = (
-                    self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-                    .option("pathGlobFilter", "*.parquet").load(self.path(name) + "/data-*")
-                    .select(F.regexp_extract("path", r"/data-([0-9a-f]+)/", 1).alias("w")).distinct().collect()
-                )
-                ids = {r["w"] for r in listed if r["w"]}
-            except AnalysisException:
-                ids = set()
-            self._written[name] = ids
-        return self._written[name]
+        return [n for n in files.names(self.spark, f"{self.root}/{namespace}") if self.exists(f"{namespace}.{n}")]
 
     def pending(self, name: str) -> list[str]:
-        """Write ids whose data folder exists but which no commit names nor set aside."""
-        log = self._log(name)
-        settled = {r["write_id"] for r in log}
-        for r in log:
-            settled.update(json.loads(r["meta"]).get("abandoned", []) if r["meta"] else [])
-        settled.update(self._abandoned.get(name, []))
-        return sorted(self._data_ids(name) - settled)
-
-    def abandon_pending(self, name: str) -> list[str]:
-        """Set half-done writes of a table aside; the next commit records them and their
-        data stays on disk."""
-        ids = self.pending(name)
-        self._abandoned.setdefault(name, []).extend(ids)
-        return ids
+        """Data folders of writes that stopped before their commit; the next one passes them by."""
+        newest = self._newest(name)
+        done = newest.version if newest else -1
+        return [n for n in files.names(self.spark, self.path(name)) if n.startswith("data-") and int(n.split("-")[1]) > done]
 
+    # -- writing ----------------------------------------------------------------
     def stage(
-        self,
-        name: str,
-        df: DataFrame,
-        kind: str = "replace",
-        metrics: dict[str, Column] | None = None,
-        drop: tuple[str, ...] | list[str] = (),
-        keep: tuple[str, ...] | list[str] = (),
-        split: str | None = None,
-        split_values: tuple[str, ...] | list[str] = (),
+        self, name: str, df: DataFrame, kind: str = "replace", metrics: dict[str, Column] | None = None,
+        drop: Sequence[str] = (), keep: Sequence[str] = (), split: str | None = None, split_values: Sequence[str] = (),
     ) -> Staged:
-        """Write ``df`` as a new, not yet visible data folder of the table.
-
-        ``metrics`` are aggregate expressions observed while the data is written, so
-        counts cost no extra pass; ``rows`` is always observed.  ``drop`` names helper
-        columns that the metrics read but the table does not keep.  A replacement may
-        ``keep`` data folders of the current version that hold rows it leaves
-        unchanged, so they are not rewritten.  With ``split``, rows are written to one
-        sub-folder per value of that text column (one of ``split_values``) in the same
-        job, and the column itself is not stored.
+        """Write ``df`` as new data of the table that no version shows yet.
+
+        ``metrics`` are aggregates observed while the data is written, so counts cost no extra
+        pass.  ``drop`` names helper columns that the metrics read but the table does not keep.
+        A replacement may ``keep`` folders of the current version that hold rows it leaves
+        unchanged.  With ``split``, each value of that text column gets a folder of its own;
+        the column itself is not stored.  Rows per value are counted during the write where
+        ``split_values`` lists all values, else afterwards.
         """
         if kind not in ("replace", "append"):
             raise ValueError("kind must be 'replace' or 'append'")
-        base = self.state(name)
-        keep = tuple(keep)
+        newest = self._newest(name)
+        base = None if newest is None or newest.dropped else newest
         if keep and (base is None or not set(keep) <= set(base.files)):
             raise ValueError(f"kept folders of {name} must belong to its current version")
-        obs = Observation(f"write_{uuid.uuid4().hex}")
-        exprs = [F.count(F.lit(1)).alias("rows")] + [e.alias(k) for k, e in (metrics or {}).items()]
-        if split:
-            exprs += [F.count_if(F.col(split) == F.lit(v)).alias(f"_split_{v}") for v in split_values]
-        df = df.observe(obs, *exprs)
-        if drop:
-            df = df.drop(*drop)
+        seen = Observation(f"write_{uuid.uuid4().hex}")
+        wanted = {"rows": F.count(F.lit(1))} | (metrics or {}) | {f"_in_{v}": F.count_if(F.col(split) == v) for v in split_values}
+        df = df.observe(seen, *[e.alias(k) for k, e in wanted.items()]).drop(*drop)
         if kind == "append" and base is not None:
-            have = [(f.name, f.dataType) for f in base.schema.fields]
-            new = [(f.name, f.dataType) for f in df.schema.fields if f.name != split]
-            if [n for n, _ in have] != [n for n, _ in new]:
+            if base.schema.fieldNames() != [c for c in df.columns if c != split]:
                 raise ValueError(f"append to {name}: columns {df.columns} differ from {base.schema.fieldNames()}")
-            df = df.select(*[F.col(f"`{n}`").cast(t) for n, t in have], *([F.col(split)] if split else []))
-        write_id = uuid.uuid4().hex
-        data = f"{self.path(name)}/data-{write_id}"
-        self._data_ids(name).add(write_id)
+            df = df.select(*[F.col(f"`{f.name}`").cast(f.dataType) for f in base.schema.fields], *([split] if split else []))
+        data = f"{self.path(name)}/data-{newest.version + 1 if newest else 0:09d}-{uuid.uuid4().hex}"
+        writer = df.write.partitionBy(split) if split else df.write
+        writer.parquet(data)
+        columns, found = tuple(c for c in df.columns if c != split), dict(seen.get)
         if split:
-            df.write.mode("errorifexists").partitionBy(split).parquet(data)
+            counts = {v: found.pop(f"_in_{v}") for v in split_values}
+            if found["rows"] and not split_values:
+                counts = dict(self.spark.read.parquet(data).groupBy(F.col(split).cast("string")).count().collect())
+            if sum(counts.values()) != found["rows"]:
+                raise ValueError(f"column {split} holds values other than {list(split_values)}")
+            parts = {f"{data}/{split}={v}": Part(n, columns) for v, n in counts.items() if n}
         else:
-            df.write.mode("errorifexists").parquet(data)
-        got = dict(obs.get)
-        rows = int(got.get("rows", 0))
-        if split:
-            counts = {v: int(got.pop(f"_split_{v}", 0)) for v in split_values}
-            if sum(counts.values()) != rows:
-                raise ValueError(f"split column {split} holds values outside {list(split_values)}")
-            file_rows = {f"{data}/{split}={v}": n for v, n in counts.items() if n > 0}
-            schema = T.StructType([f for f in df.schema.fields if f.name != split])
+            parts = {data: Part(found["rows"], columns)}
+        schema = T.StructType([f for f in df.schema.fields if f.name not in (split, ADDED, CLOSED)])
+        return Staged(name, kind, base, schema, parts, found, tuple(keep))
+
+    def commit(self, staged: Staged, meta: dict | None = None, step: tuple[str, Sequence] | None = None) -> Commit:
+        """Make staged data visible as the next version of its table.
+
+        ``step`` names the stream and the step of it that the data applies (see ``is_done``)."""
+        base = staged.base
+        if staged.kind == "append" and base is not None:
+            parts, schema = base.parts | staged.parts, base.schema
         else:
-            file_rows = {data: rows}
-            schema = df.schema
-        return Staged(name, kind, write_id, data, base, schema, rows, got, tuple(file_rows), file_rows, keep)
-
-    def commit(self, staged: Staged, token: str | None = None, meta: dict | None = None) -> Commit:
-        """Make a staged write visible as the next version of its table."""
-        cur = self.state(staged.table)
-        last = self._log(staged.table)
-        version = (last[-1]["version"] + 1) if last else 0
-        if (cur.version if cur else None) != (staged.base.version if staged.base else None):
+            parts, schema = {f: base.parts[f] for f in staged.keep} | staged.parts, staged.schema
+        rows = sum(p.rows for p in parts.values())
+        return self._add(staged, [Commit(0, parts, schema, rows, dict(meta or {}))], step)
+
+    def commit_runs(self, staged: Staged, runs: Sequence[tuple[str, int, dict]], step: tuple[str, Sequence] | None = None) -> Commit:
+        """Make one version for every run (ISO day, rows, meta) of data that holds them all."""
+        parts = {f: staged.base.parts[f] for f in staged.keep} | staged.parts
+        return self._add(staged, [Commit(0, parts, staged.schema, rows, meta, as_of=run) for run, rows, meta in runs], step)
+
+    def _add(self, staged: Staged, commits: list[Commit], step: tuple[str, Sequence] | None = None) -> Commit:
+        newest = self._newest(staged.table)
+        live = None if newest is None or newest.dropped else newest
+        if (live.version if live else None) != (staged.base.version if staged.base else None):
             raise RuntimeError(f"{staged.table} changed since the write was staged; stage it again")
-        known = dict(cur.meta.get("file_rows", {})) if cur else {}
-        if staged.kind == "append" and cur is not None:
-            files = (*cur.files, *staged.files)
-            rows = cur.rows + staged.rows
-            schema = cur.schema
-            file_rows = {**known, **staged.file_rows}
-        else:
-            files = (*staged.keep, *staged.files)
-            missing = [f for f in staged.keep if f not in known]
-            if missing:
-                raise ValueError(f"row counts of kept folders {missing} are unknown")
-            rows = sum(known[f] for f in staged.keep) + staged.rows
-            schema = staged.schema
-            file_rows = {**{f: known[f] for f in staged.keep}, **staged.file_rows}
-        meta = dict(meta or {})
-        others = [w for w in self.pending(staged.table) if w != staged.write_id]
-        aside = list(dict.fromkeys([*self._abandoned.pop(staged.table, []), *others]))
-        if aside:
-            meta["abandoned"] = aside
-        meta["file_rows"] = file_rows
-        rec = [(version, staged.kind, list(files), schema.json(), rows, staged.write_id, token,
-                json.dumps(meta, default=str), _now())]
-        (one_row(self.spark, rec[0], _LOG_SCHEMA).coalesce(1).write.mode("errorifexists")
-         .json(f"{self.path(staged.table)}/_log/{version:020d}-{uuid.uuid4().hex}"))
-        self._log(staged.table).append(dict(zip(_LOG_SCHEMA.fieldNames(), rec[0])))
-        return Commit(version, staged.kind, files, schema, rows, staged.write_id, token, meta)
-
-    def write_folder(self, name: str, df: DataFrame, partition_by: list[str]) -> tuple[str, str]:
-        """Write ``df`` as one invisible data folder of the table, partitioned by the given
-        columns; returns its write id and path.  Versions are committed over its
-        sub-folders with ``commit_folders``."""
-        write_id = uuid.uuid4().hex
-        data = f"{self.path(name)}/data-{write_id}"
-        self._data_ids(name).add(write_id)
-        df.write.mode("errorifexists").partitionBy(*partition_by).parquet(data)
-        return write_id, data
-
-    def commit_folders(self, name: str, write_id: str, folders: list[str], file_rows: dict,
-                       schema: T.StructType, meta: dict | None = None) -> Commit:
-        """Commit a version made of data folders this store wrote (all of one write, or
-        kept from the current version), with their known row counts."""
-        last = self._log(name)
-        version = (last[-1]["version"] + 1) if last else 0
-        meta = dict(meta or {})
-        meta["file_rows"] = {f: file_rows[f] for f in folders}
-        rows = sum(meta["file_rows"].values())
-        rec = (version, "replace", list(folders), schema.json(), rows, write_id, None,
-               json.dumps(meta, default=str), _now())
-        (one_row(self.spark, rec, _LOG_SCHEMA).coalesce(1).write.mode("errorifexists")
-         .json(f"{self.path(name)}/_log/{version:020d}-{uuid.uuid4().hex}"))
-        self._log(name).append(dict(zip(_LOG_SCHEMA.fieldNames(), rec)))
-        return Commit(version, "replace", tuple(folders), schema, rows, write_id, None, meta)
-
-    def replace(self, name: str, df: DataFrame, metrics: dict[str, Column] | None = None,
-                token: str | None = None, meta: dict | None = None) -> tuple[Commit, dict]:
+        version, steps = newest.version if newest else -1, dict(newest.steps if newest else {})
+        for k, commit in enumerate(commits, 1):
+            if step and k == len(commits):
+                steps[step[0]] = list(step[1])
+            commit = Commit(**vars(commit) | {"version": version + k, "steps": dict(steps)})
+            files.write_text(self.spark, f"{self.path(staged.table)}/_log/{commit.version:09d}.json", commit.to_json())
+        self._publish(staged.table, commit)
+        return commit
+
+    def _entry(self, name: str) -> tuple[str, str]:
+        """Database and quoted full name of the table's catalog entry."""
+        *space, table = name.split(".")
+        database = "_".join(space) or self.spark.catalog.currentDatabase()
+        return database, f"`{database}`.`{table}`"
+
+    def _publish(self, name: str, c: Commit) -> None:
+        """Let the catalog entry of a table show a version."""
+        database, entry = self._entry(name)
+        groups: dict[tuple[str, ...], list[str]] = {}
+        for folder, part in c.parts.items():
+            groups.setdefault(part.columns, []).append(folder)
+        wanted = ", ".join(f"`{f.name}`" for f in c.schema.fields)
+        shown = f" WHERE {ADDED} <= DATE '{c.as_of}' AND {CLOSED} > DATE '{c.as_of}'" if c.as_of else ""
+        selects = []
+        for columns, folders in groups.items():
+            held = ", ".join(f"`{f.name}`" if f.name in columns else f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in c.schema.fields)
+            where = folders[0] if len(folders) == 1 else f"{self.path(name)}/{{{','.join(f[len(self.path(name)) + 1:] for f in folders)}}}"
+            selects.append(f"SELECT {held} FROM parquet.`{where}`" + (shown if ADDED in columns else ""))
+        if not selects:
+            selects = ["SELECT " + ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in c.schema.fields) + " WHERE false"]
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {entry} ({wanted}) AS " + " UNION ALL ".join(selects))
+
+    def publish(self, namespace: str) -> None:
+        """Make the tables of a namespace readable by name in a new session."""
+        for table in self.tables(namespace):
+            self._publish(f"{namespace}.{table}", self.state(f"{namespace}.{table}"))
+
+    def replace(self, name: str, df: DataFrame, metrics: dict[str, Column] | None = None, meta: dict | None = None,
+                step: tuple[str, Sequence] | None = None) -> tuple[Commit, dict]:
         """Replace data and schema of a table with ``df`` (which may read the table)."""
         staged = self.stage(name, df, "replace", metrics)
-        return self.commit(staged, token=token, meta=meta), staged.metrics
+        return self.commit(staged, meta, step), staged.metrics
 
-    def append(self, name: str, df: DataFrame, metrics: dict[str, Column] | None = None,
-               token: str | None = None, meta: dict | None = None) -> tuple[Commit, dict]:
+    def append(self, name: str, df: DataFrame, metrics: dict[str, Column] | None = None, meta: dict | None = None,
+               step: tuple[str, Sequence] | None = None) -> tuple[Commit, dict]:
         """Append ``df`` as one all-or-nothing step; creates the table on first use."""
         staged = self.stage(name, df, "append", metrics)
-        return self.commit(staged, token=token, meta=meta), staged.metrics
+        return self.commit(staged, meta, step), staged.metrics
 
     def drop(self, name: str) -> None:
-        """Drop a table: a commit after which it reads as absent (data is kept)."""
-        cur = self.state(name)
-        if cur is None:
-            return
-        last = self._log(name)
-        version = last[-1]["version"] + 1
-        rec = [(version, "drop", [], cur.schema.json(), 0, uuid.uuid4().hex, None, "{}", _now())]
-        (one_row(self.spark, rec[0], _LOG_SCHEMA).coalesce(1).write.mode("errorifexists")
-         .json(f"{self.path(name)}/_log/{version:020d}-{uuid.uuid4().hex}"))
-        self._log(name).append(dict(zip(_LOG_SCHEMA.fieldNames(), rec[0])))
+        """Drop a table: a version after which it reads as absent (data is kept)."""
+        state = self.state(name)
+        if state is not None:
+            gone = Commit(state.version + 1, {}, state.schema, 0, steps=state.steps, dropped=True)
+            files.write_text(self.spark, f"{self.path(name)}/_log/{gone.version:09d}.json", gone.to_json())
+            self.spark.sql(f"DROP VIEW IF EXISTS {self._entry(name)[1]}")
+
+
+def _shown(run: str) -> Column:
+    """Whether a version shows a row; folders kept from before the runs are shown whole."""
+    day = F.lit(run).cast("date")
+    return F.col(ADDED).isNull() | ((F.col(ADDED) <= day) & (F.col(CLOSED) > day))

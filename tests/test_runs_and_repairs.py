@@ -34,9 +34,9 @@ def test_runs_in_one_job_equal_one_load_per_run(spark, store):
         load_silver(store, part, "s.daily", ["k"], "loaded", raise_errors=True)
     load_silver_runs(store, rows, "s.once", ["k"], "loaded", "landed")
     early = rows["landed"] < dt.date(2024, 1, 4)
-    load_silver_runs(store, rows.filter(early), "s.twice", ["k"], "loaded", "landed", token="a")
-    load_silver_runs(store, rows.filter(~early), "s.twice", ["k"], "loaded", "landed", token="b")
-    load_silver_runs(store, rows.filter(~early), "s.twice", ["k"], "loaded", "landed", token="b")
+    load_silver_runs(store, rows.filter(early), "s.twice", ["k"], "loaded", "landed", step=("feed", [0]))
+    load_silver_runs(store, rows.filter(~early), "s.twice", ["k"], "loaded", "landed", step=("feed", [1]))
+    load_silver_runs(store, rows.filter(~early), "s.twice", ["k"], "loaded", "landed", step=("feed", [1]))
     expected = spark_rows(store.read("s.daily"))
     assert spark_rows(store.read("s.once")) == expected
     assert spark_rows(store.read("s.twice")) == expected
@@ -59,9 +59,11 @@ def test_pair_of_empty_tables_is_checked(spark):
 
 def test_commit_stopped_while_writing_its_record_is_repeated(spark, store):
     store.replace("s.t", spark.range(3))
+    folder = store.path("s.t").replace("file:", "") + "/_log"
     for number in (1, 2):
         # What a commit leaves that stopped while it wrote its record.
-        os.makedirs(store.path("s.t").replace("file:", "") + f"/_log/{number:020d}/_temporary/0")
+        with open(f"{folder}/{number:09d}.json.1a2b.draft", "w") as file:
+            file.write('{"version"')
         again = TableStore(spark, store.root)
         (again.replace if number == 1 else again.append)("s.t", spark.range(4))
     assert TableStore(spark, store.root).read("s.t").count() == 8

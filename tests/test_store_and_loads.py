@@ -13,7 +13,8 @@ from strata.functions.hashing import with_row_hash
 from strata.operators.scd import with_scd2_columns
 from strata.plans.gold import load_fact, load_scd2_dimension, materialize
 from strata.plans.runlog import LOAD_LOG_TABLE, SCD2_LOG_TABLE
-from strata.plans.silver import load_silver, prepare_silver, replay_silver
+from strata.plans.silver import closed_files, load_silver, prepare_silver
+from strata.plans.silver_runs import replay_silver
 from strata.sources.store import TableNotFound, TableStore
 
 
@@ -158,11 +159,11 @@ def test_closed_history_is_kept_not_rewritten(spark, store):
     load_silver(store, feed(spark, [(1, "a", "20240101"), (2, "b", "20240101")]), "silver.c", ["id"], "d")
     load_silver(store, feed(spark, [(1, "x", "20240102")]), "silver.c", ["id"], "d")
     second = store.state("silver.c")
-    closed = second.meta["closed_files"]
+    closed = closed_files(second)
     assert len(closed) == 1 and closed[0] in second.files
     load_silver(store, feed(spark, [(1, "y", "20240103"), (2, "z", "20240103")]), "silver.c", ["id"], "d")
     third = store.state("silver.c")
-    assert closed[0] in third.files and len(third.meta["closed_files"]) == 2
+    assert closed[0] in third.files and len(closed_files(third)) == 2
     rows = sorted((r["name"], r["Current_Record_Flag"]) for r in store.read("silver.c").collect())
     assert rows == [("a", 0), ("b", 0), ("x", 0), ("y", 1), ("z", 1)]
     assert third.rows == 5
@@ -176,7 +177,7 @@ def test_compaction_keeps_rows_and_watermark(spark, store):
     before = sorted(store.read("silver.z").collect())
     compact_history(store, "silver.z")
     state = store.state("silver.z")
-    assert len(state.files) == 2 and len(state.meta["closed_files"]) == 1
+    assert len(state.files) == 2 and len(closed_files(state)) == 1
     assert sorted(store.read("silver.z").collect()) == before
     assert silver_watermark(store, "silver.z") == dt.date(2024, 1, 4)
     load_silver(store, feed(spark, [(1, "e", "20240105")]), "silver.z", ["id"], "d")
@@ -199,7 +200,8 @@ def test_one_pass_replay_equals_day_by_day_runs(spark, store):
         (None, "n", "20240101"), (None, "m", "20240103"), (3, "z", None), (4, "q", "20240105"),
     ])
     one = replay_silver(store, rows, "silver.one", ["id"], "d")
-    steps = replay_silver(store, rows, "silver.steps", ["id"], "d", one_pass=False)
+    days = [f"2024010{n}" for n in range(1, 6)]
+    steps = [load_silver(store, rows.filter(F.col("d") == day), "silver.steps", ["id"], "d") for day in days]
     assert [(r.batch_rows, r.table_rows, r.elt_load_time) for r in one] == [
         (r.batch_rows, r.table_rows, r.elt_load_time) for r in steps]
     assert sorted(store.read("silver.one").collect(), key=repr) == sorted(store.read("silver.steps").collect(), key=repr)
