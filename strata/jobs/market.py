@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -13,6 +14,8 @@ from strata.functions.hashing import with_row_hash
 from strata.functions.keys import with_surrogate_key
 from strata.jobs.common import HISTORY_UNTIL, job_store, read
 from strata.operators.calendar import calendar_dim, date_spine_between, fiscal_dim, with_relative_dates
+from strata.operators.changes import changed_keys, log_growth_mb, snapshot_changes
+from strata.operators.intervals import interval_changes, merged_intervals, totals_per_day
 from strata.operators.merge import replace_range
 from strata.operators.scd import scd2_upsert
 from strata.operators.snapshot import (
@@ -25,10 +28,19 @@ from strata.operators.snapshot import (
 from strata.plans.gold import load_scd2_dimension, load_snapshot_dimension, materialize
 from strata.plans.runlog import SCD2_LOG_TABLE, new_run_id
 from strata.plans.silver import load_silver
+from strata.sources.store import TableStore
 
 PERIOD_KEYS = ["building_availability_id", "period_id", "load_date"]
 PROPERTY_KEYS = ["property_id"]
 GOLD_PROPERTIES = "gold.dim_properties"
+# Tables delivered as monthly snapshots, with their keys within one.
+SNAPSHOT_KEYS = {
+    "mkt_properties": ["property_id"],
+    "mkt_units": ["unit_id"],
+    "mkt_periods": ["period_id"],
+    "mkt_prices": ["period_id", "from_date"],
+    "mkt_comps": ["comp_id", "subject_id"],
+}
 
 
 def property_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,12 +128,20 @@ def property_dimension_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def property_dimension_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold property dimension built by applying every monthly snapshot in order."""
     store = job_store(spark, "load_scd2_dimension_replay")
-    props = read(spark, data_dir, "mkt_properties")
-    dates = sorted(r[0] for r in props.select("load_date").where("load_date IS NOT NULL").distinct().collect())
-    _dimension_runs(spark, data_dir, store, dates, unique_first=True)
+    build_property_dimension(spark, data_dir, store)
     return store.read(GOLD_PROPERTIES)
 
 
+def load_dates(table: DataFrame) -> list[dt.date]:
+    """The load dates of a snapshot series, oldest first."""
+    return sorted(r[0] for r in table.select("load_date").where("load_date IS NOT NULL").distinct().collect())
+
+
+def build_property_dimension(spark: SparkSession, data_dir: str, store: TableStore) -> None:
+    """Apply every property snapshot to the gold dimension of a store, oldest first."""
+    _dimension_runs(spark, data_dir, store, load_dates(read(spark, data_dir, "mkt_properties")), unique_first=True)
+
+
 def property_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold upsert of the April staging into the February staging taken as gold.
     An upsert refused (drifted columns, a key twice in staging) returns no rows."""
@@ -230,6 +250,71 @@ def unit_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def comp_rent_survey(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Asking rent per square foot of each subject property against that of its comparables,
+    over the listings still on the market at their open price."""
+    fact = unit_history(spark, data_dir).withColumnsRenamed({"Property Type": "kind", "Effective Price per sqft": "rent"})
+    open_listings = fact.filter(F.col("Exit Market").isNull() & F.col("To Date").isNull() & F.col("kind").isin("Subject", "Comp"))
+    listings = open_listings.select("subject_id", "kind", "UnitID", "rent").dropna(subset=["subject_id", "rent"]).distinct()
+
+    def side(kind: str) -> tuple:
+        return F.count_if(F.col("kind") == kind), F.avg(F.when(F.col("kind") == kind, F.col("rent").cast("double")))
+
+    (own, own_rent), (comps, comp_rent) = side("Subject"), side("Comp")
+    survey = listings.groupBy("subject_id").agg(
+        own.alias("own_listings"), comps.alias("comp_listings"), own_rent.alias("own_rent_per_sqft"), comp_rent.alias("comp_rent_per_sqft"))
+    return survey.withColumn("rent_ratio", F.try_divide("own_rent_per_sqft", "comp_rent_per_sqft"))
+
+
+def daily_vacancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units on the market per property and day, from the first to the last snapshot.
+
+    Each listing period counts as its latest snapshot shows it: from its market entry to the day
+    before it leaves, or up to that snapshot while it is still listed.  Entries and exits are
+    summed up as running totals, so no row per unit and day is made."""
+    periods = read(spark, data_dir, "mkt_periods")
+    first, last = periods.agg(F.min("load_date"), F.max("load_date")).first()
+    latest = periods.groupBy("period_id").agg(F.max_by(F.struct("building_availability_id", "load_date", "enter_market", "exit_market"), "load_date").alias("p"))
+    latest = latest.select("period_id", "p.*")
+    starts = read(spark, data_dir, "mkt_prices").groupBy(*PERIOD_KEYS).agg(F.min("from_date").alias("first_price"))
+    entered = latest.join(starts, PERIOD_KEYS, "left").select(
+        F.col("building_availability_id").alias("unit_id"), "load_date", F.coalesce("enter_market", "first_price").alias("start"),
+        F.coalesce("exit_market", F.date_add("load_date", 1)).alias("end")).filter("start < end")
+    owners = read(spark, data_dir, "mkt_units").select("unit_id", "load_date", "property_id").distinct()
+    listed = merged_intervals(entered.join(owners, ["unit_id", "load_date"], "left"), ["property_id", "unit_id"], "start", "end")
+    # Intervals count from the first day on; the empty one keeps a property listed outside the series.
+    day_after = F.lit(last + dt.timedelta(days=1))
+    within = listed.withColumns({c: F.least(F.greatest(c, F.lit(first)), day_after) for c in ("start", "end")})
+    changes = interval_changes(within, ["property_id"], "start", "end", {"units": F.lit(1)})
+    opening = listed.select("property_id", F.lit(first).alias("day"), F.lit(0).cast("long").alias("units")).distinct()
+    changes = changes.union(opening.select(changes.columns)).groupBy("property_id", "day").agg(F.sum("units").alias("units"))
+
+    def days(start, end):
+        until = F.coalesce(end, day_after)
+        return F.when(start < until, F.sequence(start, F.date_sub(until, 1))).otherwise(F.array().cast("array<date>"))
+
+    return totals_per_day(changes, ["property_id"], ["units"], days).select("property_id", "day", F.col("units").alias("units_on_market"))
+
+
+def measured_change_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What changed between successive snapshots of every market table, and the change-log
+    growth that follows; the changed rows are kept in ``changes.<table>``."""
+    store = job_store(spark, "measured_change_volume")
+    parts = []
+    for name, keys in SNAPSHOT_KEYS.items():
+        table = read(spark, data_dir, name)
+        dates = load_dates(table)
+        if len(dates) < 2:
+            continue
+        store.replace(f"changes.{name}", snapshot_changes(table, "load_date", dates))
+        counts = changed_keys(table, spark.table(f"changes.{name}"), keys, "load_date", dates)
+        parts.append(counts.select(F.lit(name).alias("TableName"), "load_date", "inserted", "changed", "removed", "unchanged"))
+    if not parts:
+        return spark.createDataFrame([], "TableName string, load_date date, inserted long, changed long, removed long, unchanged long, EstimatedLogGrowthMB double")
+    counted = reduce(DataFrame.union, parts)
+    return counted.withColumn("EstimatedLogGrowthMB", log_growth_mb(F.col("inserted") + F.col("changed") + F.col("removed")))
+
+
 def listing_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar dimension spanning the listing periods' market entries and exits, with
     day flags relative to the latest snapshot."""
@@ -263,3 +348,36 @@ FROM h
 LOAD_SNAPSHOT_DIMENSION_SQL = """
 SELECT * FROM mkt_units WHERE load_date = (SELECT max(load_date) FROM mkt_units)
 """
+
+# Reference SQL (DuckDB) for the units on the market per property and day, day by day.
+DAILY_VACANCY_SQL = """
+WITH p AS (
+  SELECT building_availability_id AS unit_id, period_id, load_date, enter_market, exit_market FROM mkt_periods
+  QUALIFY row_number() OVER (PARTITION BY period_id ORDER BY load_date DESC) = 1
+), e AS (
+  SELECT p.*, coalesce(enter_market, (SELECT min(from_date) FROM mkt_prices b WHERE b.building_availability_id = p.unit_id
+         AND b.period_id = p.period_id AND b.load_date = p.load_date)) AS s, coalesce(exit_market, load_date + 1) AS x FROM p
+), o AS (
+  SELECT DISTINCT u.property_id, e.unit_id, e.s, e.x FROM e
+  LEFT JOIN mkt_units u ON u.unit_id = e.unit_id AND u.load_date = e.load_date WHERE e.s < e.x
+), d AS (SELECT unnest(generate_series(min(load_date), max(load_date), INTERVAL 1 DAY))::DATE AS day FROM mkt_periods)
+SELECT q.property_id, d.day, count(DISTINCT o.unit_id)::BIGINT AS units_on_market
+FROM (SELECT DISTINCT property_id FROM o) q CROSS JOIN d
+LEFT JOIN o ON o.property_id IS NOT DISTINCT FROM q.property_id AND o.s <= d.day AND d.day < o.x
+GROUP BY q.property_id, d.day
+"""
+
+
+def _changes_sql(table: str, keys: list[str]) -> str:
+    """Key counts of one snapshot table, each snapshot against the one before."""
+    same = " AND ".join(f"a.{k} IS NOT DISTINCT FROM b.{k}" for k in keys)
+    return f"""
+  SELECT '{table}' AS TableName, n.d AS load_date,
+         count(*) FILTER (b.k IS NULL)::BIGINT AS inserted, count(*) FILTER (a.k AND b.k AND a.r <> b.r)::BIGINT AS changed,
+         count(*) FILTER (a.k IS NULL)::BIGINT AS removed, count(*) FILTER (a.k AND b.k AND a.r = b.r)::BIGINT AS unchanged
+  FROM (SELECT load_date AS d, lag(load_date) OVER (ORDER BY load_date) AS e FROM (SELECT DISTINCT load_date FROM {table})) n,
+  LATERAL (SELECT true AS k, {', '.join(keys)}, list_sort(list(DISTINCT t::VARCHAR)) AS r
+           FROM (SELECT * EXCLUDE (load_date) FROM {table} WHERE load_date = n.d) t GROUP BY ALL) a
+  FULL JOIN LATERAL (SELECT true AS k, {', '.join(keys)}, list_sort(list(DISTINCT t::VARCHAR)) AS r
+           FROM (SELECT * EXCLUDE (load_date) FROM {table} WHERE load_date = n.e) t GROUP BY ALL) b ON {same}
+  WHERE n.e IS NOT NULL GROUP BY n.d"""

@@ -13,18 +13,20 @@ from strata.functions.hashing import with_row_hash
 from strata.operators.conform import normalize_types
 from strata.operators.incremental import filter_after_watermark, high_watermark
 from strata.operators.profile import file_health, file_inventory
-from strata.operators.scd import current_rows, scd2_refresh, with_scd2_columns
+from strata.operators.intervals import interval_changes, merged_intervals, totals_per_day
+from strata.operators.scd import current_rows, history_of_deliveries, scd2_refresh, with_scd2_columns
 from strata.jobs.common import HISTORY_UNTIL, SECOND_RUN_FROM, job_store, read
 from strata.plans.gold import load_scd2_dimension, stage_dimension
 from strata.plans.silver import decorate, load_silver
 from strata.plans.silver_runs import replay_silver
-from strata.sources.store import TableStore
+from strata.sources.store import ADDED, CLOSED, TableStore
 
 FEED = "unit_status_raw"
 KEYS = ["status_key"]
 LOAD_COL = "ELT_Load_Date_CST"
 LANDED_COL = "ingested_at"
 SILVER = "silver.pms_fact_unitstatus"
+UNDATED = "silver.pms_fact_unitstatus_undated"
 STAGING = "gold_staging.stg_fact_unitstatus"
 GOLD = "gold.fact_unitstatus"
 
@@ -186,6 +188,48 @@ def status_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(SILVER)
 
 
+def missed_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries that the two silver runs skipped for good: they landed behind the watermark or
+    carry no load date, and silver holds their content for that key in no other row."""
+    silver = silver_after_two_runs(spark, data_dir).select(*KEYS, "ELT_SCD_HASH").distinct()
+    delivered = with_row_hash(bronze(spark, data_dir), KEYS, LOAD_COL).groupBy(*KEYS, LOAD_COL, "ELT_SCD_HASH").agg(F.count("*").alias("deliveries"))
+    missed = delivered.join(silver, [*KEYS, "ELT_SCD_HASH"], "left_anti")
+    reason = F.when(F.col(LOAD_COL).isNull(), "no load date").otherwise("late")
+    return missed.select(*KEYS, LOAD_COL, "ELT_SCD_HASH", "deliveries", reason.alias("reason"))
+
+
+def rebuilt_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver rebuilt from all deliveries, late ones included; it replaces the table that
+    incremental loads left, and rows without a load date go to a table of their own."""
+    store = job_store(spark, "rebuild_status_history")
+    two_runs(spark, data_dir, store)
+    rows = with_row_hash(bronze(spark, data_dir), KEYS, LOAD_COL)
+    store.replace(SILVER, history_of_deliveries(rows, KEYS, LOAD_COL, ["modified_ts"]))
+    store.replace(UNDATED, rows.filter(load_date(rows, LOAD_COL).isNull()))
+    return store.read(SILVER)
+
+
+def rent_by_status_and_day(store: TableStore, target: str = SILVER) -> DataFrame:
+    """Current rent by unit status as every run of a silver table left it.
+
+    Rows count from the run that added them until the one that closed them; their changes are
+    summed up per run, so no version is read on its own."""
+    runs = [c.as_of for c in store.history(target) if c.as_of]
+    rows = store.read_commit(store.state(target), runs=True).filter("Current_Record_Flag = 1")
+    status = ["unit_status"]
+    amounts = {"current_rows": F.lit(1), "priced": F.col("market_rent").isNotNull().cast("int"), "total_rent": F.coalesce("market_rent", F.lit(0))}
+    changes = interval_changes(rows, status, ADDED, CLOSED, amounts)
+    # A unit counts once however many rows of it are current under a status.
+    units = merged_intervals(rows.filter("unit_id IS NOT NULL"), [*status, "unit_id"], ADDED, CLOSED)
+    unit_changes = interval_changes(units, status, ADDED, CLOSED, {"units": F.lit(1)})
+    names = [*amounts, "units"]
+    both = changes.unionByName(unit_changes, allowMissingColumns=True).groupBy(*status, "day").agg(*[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in names])
+    landed = F.array(*[F.lit(r).cast("date") for r in runs])
+    totals = totals_per_day(both, status, names, lambda start, end: F.filter(landed, lambda d: (d >= start) & (end.isNull() | (d < end))))
+    rent = F.when(F.col("priced") > 0, F.col("total_rent")).cast("decimal(18,2)")
+    return totals.filter("current_rows > 0").select(F.col("day").alias("landing_day"), *status, "current_rows", "units", rent.alias("total_rent"))
+
+
 # Reference SQL (DuckDB): the change hash of a status row, all columns but key and load
 # date, values as text joined by '||' with NULLs skipped.
 _STATUS_HASH = """sha256(concat_ws('||', property_id::VARCHAR, unit_id::VARCHAR, unit_status,
@@ -280,3 +324,26 @@ def silver_storage_health(spark: SparkSession, data_dir: str) -> DataFrame:
     files that its catalog entry reads."""
     status_dimension_chain(spark, data_dir)
     return file_health(file_inventory(spark, {t: spark.table(t).inputFiles() for t in (SILVER, STAGING, GOLD)}))
+
+
+# Reference SQL (DuckDB) for the deliveries that the two silver runs skipped for good.
+MISSED_FEED_ROWS_SQL = f"""
+SELECT r.status_key, r.ELT_Load_Date_CST, r.ELT_SCD_HASH, count(*)::BIGINT AS deliveries,
+       CASE WHEN r.ELT_Load_Date_CST IS NULL THEN 'no load date' ELSE 'late' END AS reason
+FROM ({_DECORATED}) r
+WHERE NOT EXISTS (SELECT 1 FROM ({LOAD_SILVER_SQL}) s WHERE s.status_key = r.status_key AND s.ELT_SCD_HASH = r.ELT_SCD_HASH)
+GROUP BY ALL
+"""
+
+# Reference SQL (DuckDB) for the history rebuilt from all deliveries.
+REBUILD_STATUS_HISTORY_SQL = f"""
+WITH s AS (
+  SELECT * EXCLUDE (ingested_at, ELT_VALID_TO, Current_Record_Flag) FROM ({_DECORATED}) WHERE ELT_VALID_FROM IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY status_key, ELT_VALID_FROM ORDER BY modified_ts DESC, ELT_SCD_HASH DESC) = 1
+), v AS (
+  SELECT * FROM s QUALIFY lag(ELT_SCD_HASH) OVER (PARTITION BY status_key ORDER BY ELT_VALID_FROM) IS DISTINCT FROM ELT_SCD_HASH
+)
+SELECT *, coalesce(lead(ELT_VALID_FROM) OVER w, DATE '9999-12-31') AS ELT_VALID_TO,
+       (lead(ELT_VALID_FROM) OVER w IS NULL)::INT AS Current_Record_Flag
+FROM v WINDOW w AS (PARTITION BY status_key ORDER BY ELT_VALID_FROM)
+"""

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from strata.config import DEFAULT_SCD2, OPEN_END, Scd2Columns
 from strata.functions.dates import LOAD_DATE_FORMAT, load_date
@@ -80,6 +80,29 @@ def latest_per_key(
     return reduced.unionByName(loose)
 
 
+def history_of_deliveries(
+    rows: DataFrame, keys: Sequence[str], load_col: str, order_by: Sequence[str], fmt: str = LOAD_DATE_FORMAT,
+    cols: Scd2Columns = DEFAULT_SCD2,
+) -> DataFrame:
+    """Gapless type-2 history of all deliveries at once, whatever order they landed in.
+
+    A key's state on a load date is its row there with the greatest ``order_by`` values, then
+    the largest hash.  Successive states with equal hashes form one version, which starts on the
+    first one's date and holds until the next version starts.  Rows without a load date have no
+    place in the history and are left out; NULL keys form one key.
+    """
+    dated = rows.withColumn(cols.valid_from, load_date(rows, load_col, fmt)).filter(_c(cols.valid_from).isNotNull())
+    latest = F.max_by(F.struct(*[_c(c) for c in rows.columns if c not in keys]), F.struct(*[_c(c) for c in order_by], _c(cols.hash)))
+    states = dated.groupBy(*[_c(k) for k in keys], cols.valid_from).agg(latest.alias("_row"))
+    states = states.select(*[_c(k) for k in keys], "_row.*", cols.valid_from)
+    order = Window.partitionBy(*[_c(k) for k in keys]).orderBy(cols.valid_from)
+    starts = states.withColumn("_before", F.lag(cols.hash).over(order)).withColumn("_first", F.row_number().over(order) == 1)
+    versions = starts.filter(F.col("_first") | ~F.col("_before").eqNullSafe(_c(cols.hash)))
+    until = F.lead(cols.valid_from).over(order)
+    return versions.withColumns({cols.valid_to: F.coalesce(until, F.lit(OPEN_END)), cols.current: until.isNull().cast("int")}).select(
+        *[_c(c) for c in rows.columns], cols.valid_from, cols.valid_to, cols.current)
+
+
 def scd2_refresh(
     history: DataFrame,
     batch: DataFrame,
