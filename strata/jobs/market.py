@@ -16,7 +16,7 @@ from strata.jobs.common import HISTORY_UNTIL, job_store, read
 from strata.operators.calendar import calendar_dim, date_spine_between, fiscal_dim, with_relative_dates
 from strata.operators.changes import changed_keys, log_growth_mb, snapshot_changes
 from strata.operators.intervals import interval_changes, merged_intervals, totals_per_day
-from strata.operators.merge import replace_range
+from strata.operators.merge import MergeRefused
 from strata.operators.scd import scd2_upsert
 from strata.operators.snapshot import (
     distinct_bridge,
@@ -26,6 +26,7 @@ from strata.operators.snapshot import (
     with_occupancy_measures,
 )
 from strata.plans.gold import load_scd2_dimension, load_snapshot_dimension, materialize
+from strata.plans.periods import replace_days, write_by_month
 from strata.plans.runlog import SCD2_LOG_TABLE, new_run_id
 from strata.plans.silver import load_silver
 from strata.sources.store import TableStore
@@ -103,7 +104,7 @@ def _dimension_runs(spark, data_dir, store, dates, run_ids=None, unique_first=Fa
             load_scd2_dimension(store, property_staging(props, d), GOLD_PROPERTIES, PROPERTY_KEYS,
                                 staging_name=f"gold_staging.stg_dim_properties_{d:%Y%m%d}",
                                 run_id=run_ids[i] if run_ids else None, unique_first=unique_first)
-        except ValueError:
+        except MergeRefused:
             continue
 
 
@@ -150,7 +151,7 @@ def property_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     staging = property_staging(props, dt.date(2024, 4, 30))
     try:
         return scd2_upsert(target, staging, PROPERTY_KEYS)
-    except ValueError:
+    except MergeRefused:
         return target.limit(0)
 
 
@@ -176,16 +177,15 @@ def materialized_units(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def units_range_replaced(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Units after replacing March-April by its distinct rows and emptying June."""
+    """Units after replacing March-April by its distinct rows and emptying June; the table is
+    stored by month, so other months are not rewritten."""
     store = job_store(spark, "replace_range")
     units = read(spark, data_dir, "mkt_units")
-    store.replace("gold.units", units)
-    lo, hi = dt.date(2024, 3, 1), dt.date(2024, 4, 30)
-    rows = units.filter(F.col("load_date").between(F.lit(lo), F.lit(hi))).distinct()
-    store.replace("gold.units", replace_range(store.read("gold.units"), rows, "load_date", lo, hi))
-    empty = units.limit(0)
-    store.replace("gold.units", replace_range(store.read("gold.units"), empty, "load_date",
-                                              dt.date(2024, 6, 1), dt.date(2024, 6, 30)))
+    write_by_month(store, "gold.units", units, "load_date")
+    spring = dt.date(2024, 3, 1), dt.date(2024, 4, 30)
+    rows = units.filter(F.col("load_date").between(*map(F.lit, spring))).distinct()
+    replace_days(store, "gold.units", rows, "load_date", *spring)
+    replace_days(store, "gold.units", units.limit(0), "load_date", dt.date(2024, 6, 1), dt.date(2024, 6, 30))
     return store.read("gold.units")
 
 
@@ -381,3 +381,23 @@ def _changes_sql(table: str, keys: list[str]) -> str:
   FULL JOIN LATERAL (SELECT true AS k, {', '.join(keys)}, list_sort(list(DISTINCT t::VARCHAR)) AS r
            FROM (SELECT * EXCLUDE (load_date) FROM {table} WHERE load_date = n.e) t GROUP BY ALL) b ON {same}
   WHERE n.e IS NOT NULL GROUP BY n.d"""
+
+
+# Reference SQL (DuckDB) for the measured changes of all snapshot tables.
+MEASURED_CHANGE_VOLUME_SQL = f"""
+SELECT *, (inserted + changed + removed) * 200 * 2.0 / 1048576 AS EstimatedLogGrowthMB
+FROM ({" UNION ALL ".join(_changes_sql(table, keys) for table, keys in SNAPSHOT_KEYS.items())})
+"""
+
+# Reference SQL (DuckDB) for the rent survey; ``history`` is the occupancy fact.
+COMP_RENT_SURVEY_SQL = """
+WITH l AS (
+  SELECT DISTINCT subject_id, "Property Type" AS kind, UnitID, "Effective Price per sqft"::DOUBLE AS rent FROM history
+  WHERE "Exit Market" IS NULL AND "To Date" IS NULL AND rent IS NOT NULL AND subject_id IS NOT NULL AND kind IN ('Subject', 'Comp')
+), s AS (
+  SELECT subject_id, count(*) FILTER (kind = 'Subject')::BIGINT AS own_listings, count(*) FILTER (kind = 'Comp')::BIGINT AS comp_listings,
+         avg(rent) FILTER (kind = 'Subject') AS own_rent_per_sqft, avg(rent) FILTER (kind = 'Comp') AS comp_rent_per_sqft
+  FROM l GROUP BY subject_id
+)
+SELECT *, own_rent_per_sqft / nullif(comp_rent_per_sqft, 0) AS rent_ratio FROM s
+"""

@@ -14,6 +14,10 @@ from pyspark.sql import Column, DataFrame, functions as F
 TARGET, SOURCE = "t", "s"
 
 
+class MergeRefused(ValueError):
+    """The rows do not allow a clear merge: an ambiguous key, or columns that do not fit."""
+
+
 def _c(name: str) -> Column:
     return F.col(f"`{name}`")
 
@@ -34,6 +38,16 @@ def _key_pairs(on: Sequence[str] | Mapping[str, str]) -> list[tuple[str, str]]:
     return [(k, k) for k in on]
 
 
+def _apart(df: DataFrame, keys: Sequence[str]) -> Column:
+    """0 for rows with a whole key.  Rows that cannot match for a NULL key get a hash of
+    theirs, which spreads them over the tasks of the join."""
+    missing = F.lit(False)
+    for k in keys:
+        missing = missing | _c(k).isNull()
+    plain = [_c(f.name) for f in df.schema.fields if "map<" not in f.dataType.simpleString()]
+    return F.when(missing, F.xxhash64(*plain)).otherwise(F.lit(0).cast("long"))
+
+
 def upsert(
     target: DataFrame,
     source: DataFrame,
@@ -76,14 +90,13 @@ def upsert(
         t_keys = target.select(*[key_of(_c(t)).alias(f"_k{i}") for i, (t, _) in enumerate(pairs)]).distinct()
         skeys = skeys.join(t_keys, [f"_k{i}" for i in range(len(pairs))], "left_semi")
     if not skeys.groupBy(*[f"_k{i}" for i in range(len(pairs))]).count().filter("count > 1").isEmpty():
-        raise ValueError(f"two source rows share a merge key {[s for _, s in pairs]}")
+        raise MergeRefused(f"two source rows share a merge key {[s for _, s in pairs]}")
 
-    t = target.withColumn("_in_t", F.lit(True)).alias(TARGET)
-    s = source.withColumn("_in_s", F.lit(True)).alias(SOURCE)
-    cond = None
+    t = target.withColumns({"_in_t": F.lit(True), "_apart": _apart(target, [t for t, _ in pairs])}).alias(TARGET)
+    s = source.withColumns({"_in_s": F.lit(True), "_apart": _apart(source, [s for _, s in pairs])}).alias(SOURCE)
+    cond = tgt("_apart") == src("_apart")
     for tk, sk in pairs:
-        eq = key_of(tgt(tk)) == key_of(src(sk))
-        cond = eq if cond is None else cond & eq
+        cond = cond & (key_of(tgt(tk)) == key_of(src(sk)))
     j = t.join(s, cond, "full_outer")
     in_t = F.col(f"{TARGET}._in_t").isNotNull()
     in_s = F.col(f"{SOURCE}._in_s").isNotNull()
@@ -128,7 +141,7 @@ def update_by_key(
     """
     mapping = dict(set_columns) if isinstance(set_columns, Mapping) else {c: c for c in set_columns}
     if not updates.groupBy(*on).count().filter("count > 1").isEmpty():
-        raise ValueError(f"two updates share the key {list(on)}")
+        raise MergeRefused(f"two updates share the key {list(on)}")
     u = updates.select(*[_c(k).alias(f"_u_{k}") for k in on], *[_c(v).alias(f"_v_{t}") for t, v in mapping.items()])
     u = u.withColumn("_hit", F.lit(True))
     cond = None

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from strata.config import DEFAULT_SCD2, OPEN_END, Scd2Columns
 from strata.functions.dates import LOAD_DATE_FORMAT, load_date
 from strata.operators.conform import union_with_drift
+from strata.operators.merge import MergeRefused
 
 # Name of the optional column that tags each output row with what the merge did to it.
 ACTION = "_scd_action"
@@ -178,7 +179,7 @@ def scd2_upsert(
     names or their order differ, or a non-NULL key appears twice in staging.
     """
     if list(target.columns) != list(staging.columns):
-        raise ValueError(
+        raise MergeRefused(
             f"staging columns {staging.columns} do not match target columns {target.columns} "
             "in name and order"
         )
@@ -187,7 +188,7 @@ def scd2_upsert(
     if check_duplicates:
         dupes = staging.filter(_keys_present(keys)).groupBy(*keys).count().filter("count > 1")
         if not dupes.isEmpty():
-            raise ValueError(f"staging holds a natural key {list(keys)} more than once")
+            raise MergeRefused(f"staging holds a natural key {list(keys)} more than once")
 
     names = target.columns
     types = {f.name: f.dataType for f in target.schema.fields}

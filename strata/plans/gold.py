@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from strata.config import DEFAULT_SCD2, Scd2Columns
 from strata.functions.keys import with_surrogate_key
-from strata.operators.merge import new_rows_by_hash
+from strata.operators.merge import MergeRefused, new_rows_by_hash
 from strata.operators.scd import ACTION, current_rows, scd2_upsert
 from strata.operators.snapshot import latest_snapshot
 from strata.plans.runlog import (
@@ -23,6 +23,7 @@ from strata.plans.runlog import (
     new_run_id,
     now,
 )
+from strata.plans.seen_hashes import SeenHashes
 from strata.plans.silver import SEGMENT, closed_files, parse_keys
 from strata.sources.store import TableNotFound, TableStore
 
@@ -53,6 +54,12 @@ def _log_load(store, log_table, process, source_name, target, start, inserted, e
     return run_id
 
 
+def refuse_load(store: TableStore, process: str, source: str, target: str, error: str) -> None:
+    """Log a load that cannot start, and raise its error."""
+    _log_load(store, LOAD_LOG_TABLE, process, source, target, now(), 0, error)
+    raise ValueError(error)
+
+
 def stage_dimension(
     store: TableStore,
     source: DataFrame | str,
@@ -111,7 +118,7 @@ def load_scd2_dimension(
                 for k in keys:
                     present = present & F.col(f"`{k}`").isNotNull()
                 if not stg.filter(present).groupBy(*keys).count().filter("count > 1").isEmpty():
-                    raise ValueError(f"staging holds a natural key {keys} more than once")
+                    raise MergeRefused(f"staging holds a natural key {keys} more than once")
             store.replace(target, stg)
         else:
             state = store.state(target)
@@ -169,12 +176,15 @@ def load_fact(
     log_table: str = LOAD_LOG_TABLE,
     source_name: str | None = None,
     step: tuple[str, Sequence] | None = None,
+    buckets: int | None = None,
 ) -> LoadResult:
     """Append-only fact: the first run copies the source; later runs append, as one
     all-or-nothing step, the source rows whose ``on`` values the fact does not hold
     (the change hash by default; add the business key to keep new keys with seen
     values).  Loaded rows never change.  A ``step`` of a stream that is already committed
-    appends nothing."""
+    appends nothing.  With ``buckets``, the values seen are kept in a bucketed table beside the
+    fact, so that an append shuffles its own rows only; worth it once the fact is much larger
+    than a load."""
     start = now()
     name = source_name or (source if isinstance(source, str) else "dataframe")
     try:
@@ -184,7 +194,8 @@ def load_fact(
         elif not store.exists(target):
             _, m = store.replace(target, src, step=step)
         else:
-            _, m = store.append(target, new_rows_by_hash(store.read(target), src, list(on)), step=step)
+            seen = SeenHashes(store, target, on, buckets).read() if buckets else store.read(target)
+            _, m = store.append(target, new_rows_by_hash(seen, src, list(on)), step=step)
     except Exception as exc:
         _log_load(store, log_table, "load_fact", name, target, start, 0, str(exc) or type(exc).__name__)
         raise
@@ -225,5 +236,6 @@ __all__ = [
     "load_scd2_dimension",
     "load_snapshot_dimension",
     "materialize",
+    "refuse_load",
     "stage_dimension",
 ]

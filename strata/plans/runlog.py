@@ -44,6 +44,8 @@ LOAD_LOG_SCHEMA = T.StructType(
 # Default log tables.
 SCD2_LOG_TABLE = "logs.scd2_runs"
 LOAD_LOG_TABLE = "logs.load_runs"
+# Files that a log table may have before an append writes them as one.
+MOST_LOG_FILES = 20
 
 
 def now() -> dt.datetime:
@@ -56,6 +58,11 @@ def new_run_id() -> str:
 
 
 def append_log(store: TableStore, table: str, schema: T.StructType, row: dict) -> None:
-    """Append one log row (an all-or-nothing append of a one-row frame)."""
-    values = tuple(row.get(f.name) for f in schema.fields)
-    store.append(table, one_row(store.spark, values, schema))
+    """Append one log row as an all-or-nothing step; now and then the small files of earlier rows
+    are written together."""
+    entry = one_row(store.spark, tuple(row.get(f.name) for f in schema.fields), schema)
+    state = store.state(table)
+    if state is not None and len(state.parts) >= MOST_LOG_FILES:
+        store.replace(table, store.read_commit(state).union(entry).coalesce(1))
+    else:
+        store.append(table, entry)

@@ -85,7 +85,7 @@ class Staged:
 
 def one_row(spark: SparkSession, values: tuple, schema: T.StructType) -> DataFrame:
     """A one-row DataFrame built from literals, planned in the JVM without Python workers."""
-    return spark.range(1).select(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(values, schema.fields)])
+    return spark.range(0, 1, 1, 1).select(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(values, schema.fields)])
 
 
 class TableStore:
