@@ -48,16 +48,19 @@ def source_targets(sizes: DataFrame, weights: list[float], most: float) -> DataF
 
 
 def mix_sources(
-    docs: DataFrame, weights: list[float], most: float = 3.0, seed: int = 0, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", size: Column | None = None
+    docs: DataFrame, weights: list[float], most: float = 3.0, seed: int = 0, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", size: Column | None = None,
+    key_col: str | None = None,
 ) -> DataFrame:
-    """How often the mix takes each document, so that every source meets its target.
+    """What the mix takes of each document, so that every source meets its target.
 
     Sources in code-point order (NULL last) take ``weights`` in turn and share the size of the
     whole corpus; none exceeds ``most`` times its own size.  A source is repeated in whole
-    epochs, then cut in the order of a hash of the id where the rest of its budget ends, to the
-    nearest document.  ``size`` is the number of words unless another column is given; a NULL
-    text has size 0.  Returns ``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and
-    ``copies``; equal inputs give equal results.
+    epochs, then cut in the order of a hash of the id (or of ``key_col``) where the rest of its
+    budget ends.  ``size`` is the number of words unless another column is given; a NULL text has
+    size 0.  Returns ``doc_id``, ``source``, ``size``, ``source_size``, ``target``, ``taken`` (its
+    share of the exact budget, so the document at the cut gives a part) and ``copies`` (how often
+    to take it as a whole, the cut being at the nearest document).  Rows with equal ids count as
+    documents of their own; equal inputs give equal results; an empty table gives no rows.
     """
     size = F.regexp_count(text_col, F.lit(WORD)) if size is None else size
     sized = docs.select(
@@ -65,14 +68,16 @@ def mix_sources(
         # A prefix keeps the code-point order and puts NULL behind every name.
         F.coalesce(F.concat(F.lit("a"), F.col(source_col)), F.lit("b")).alias("source"),
         F.coalesce(size.cast("long"), F.lit(0)).alias("size"),
-        F.xxhash64(F.lit(seed), F.col(id_col)).alias("_key"),
+        F.xxhash64(F.lit(seed), F.col(key_col or id_col)).alias("_key"),
     )
     ordered = running_totals(sized, ["source"], ["_key", "doc_id", "size"], "size")
     ordered = written(ordered, "sized")
     targets = source_targets(ordered.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most)
     epochs = F.floor(F.col("target") / F.col("source_size"))
     rest = F.col("target") - epochs * F.col("source_size")
+    part = F.greatest(F.lit(0).cast("double"), F.least(F.col("size").cast("double"), F.round(rest) - F.col("before")))
+    taken = F.when(F.col("source_size") == 0, 0).otherwise(epochs * F.col("size") + part)
     copies = F.when(F.col("source_size") == 0, 1).otherwise(epochs + (F.col("before") + F.col("size") / 2 < rest).cast("long"))
     return ordered.join(targets, "source").select(
-        "doc_id", F.when(F.col("source") != "b", F.expr("substr(source, 2)")).alias("source"), "size", "source_size", "target", copies.cast("long").alias("copies")
+        "doc_id", F.when(F.col("source") != "b", F.expr("substr(source, 2)")).alias("source"), "size", "source_size", "target", taken.cast("long").alias("taken"), copies.cast("long").alias("copies")
     )

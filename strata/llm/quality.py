@@ -124,8 +124,9 @@ def fit_quality(
     known = labels.filter(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("doc_id"), F.col(label_col).cast("double").alias("label"))
     order = F.xxhash64("doc_id", F.lit(seed))
     known = written(known.groupBy("doc_id").agg(F.min("label").alias("label")).orderBy(order, "doc_id").limit(most), "labels")
-    every = written(texts_of(docs, id_col, text_col).select("doc_id", statistics("text").alias("statistics")), "statistics")
-    known = known.join(every, "doc_id").withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit(seed + 1)), F.lit(5)))
+    # At most ``most`` ids go to every task, so that only labelled texts are measured and none moves.
+    labelled = texts_of(docs, id_col, text_col).join(F.broadcast(known), "doc_id")
+    known = labelled.select("doc_id", "label", statistics("text").alias("statistics")).withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit(seed + 1)), F.lit(5)))
     known = written(known.repartition(8, "doc_id"), "training")
 
     spread = [f(F.col("statistics")[i]) for f in (F.avg, F.stddev_pop) for i in range(N_STATISTICS)]

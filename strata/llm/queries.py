@@ -52,7 +52,7 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix with source weights 5, 2, 1 takes from every document."""
     mixed = mix_sources(table(spark, data_dir, "documents"), weights=[5, 2, 1])
-    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken")
 
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -22,6 +23,7 @@ from strata.llm.quality import fit_quality
 from strata.llm.repeated_lines import without_repeated_lines
 from strata.llm.tokens import encoder, token_counts, token_pieces
 
+NOTICE = "license string, text string, telling string"
 SCHEMA = "doc_id long, text string, source string, piece int, n long"
 WORDS = [f"w{i}" for i in range(300)]
 
@@ -157,6 +159,12 @@ def test_mix_meets_its_targets(spark):
     # z stops at three times its 60 words; x, y and NULL share the rest by 5, 2 and 5.
     assert targets["z"] == 180 and abs(targets["x"] / targets["y"] - 2.5) < 1e-9 and abs(sum(targets.values()) - 2760) < 1e-6
     assert all(abs(taken[s] - t) <= 3 for s, t in targets.items())
+    # The exact budget takes a part of the document at the cut, and no more than three times any.
+    exact = Counter()
+    for r in found:
+        exact[r["source"]] += r["taken"]
+        assert 0 <= r["taken"] <= 3 * r["size"]
+    assert all(abs(exact[s] - t) <= 0.5 for s, t in targets.items())
 
 
 def test_near_vectors_match_brute_force(spark):
@@ -208,7 +216,54 @@ def test_short_licence_notices_are_found(spark):
     rows = [(1, f"{filler}\nAll rights reserved.\n{filler}"), (2, "All rights\nreserved"), (3, "All rights are reserved"), (4, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert sorted((r["doc_id"], r["license"], r["held"]) for r in license_notices(docs).collect()) == [(1, "All-Rights-Reserved", 1), (2, "All-Rights-Reserved", 1)]
-    assert [r["doc_id"] for r in license_notices(docs, [("one word", "are"), ("none", "...")]).collect()] == [3]
+    assert [r["doc_id"] for r in license_notices(docs, spark.createDataFrame([("one word", "are", None), ("none", "...", None)], NOTICE)).collect()] == [3]
+    assert license_notices(docs.limit(0)).count() == 0
+
+
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation
+files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify,
+merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished
+to do so, subject to the following conditions: The above copyright notice and this permission notice shall be included in all copies
+or substantial portions of the Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED."""
+
+
+def test_licences_of_a_family_are_told_apart(spark):
+    """Versions and relatives of a licence differ in one or two words only."""
+    gpl = "it under the terms of the GNU {} License as published by the Free Software Foundation{} either version {} of the License, or (at your option) any later version."
+    texts = [
+        ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+        ("GPL-2.0-or-later", "You can redistribute it and/or modify " + gpl.format("General Public", ";", 2)),
+        ("GPL-3.0-or-later", "You can redistribute it and/or modify " + gpl.format("General Public", ",", 3)),
+        ("LGPL-2.1-or-later", "You can redistribute it and/or modify " + gpl.format("Lesser General Public", ";", 2.1)),
+        (None, "You can redistribute it and/or modify " + gpl.format("Affero General Public", ",", 3)),
+        ("MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1 (the License)"),
+        (None, "This Source Code Form is subject to the terms of the Mozilla Public License, v. 1.1"),
+        ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ]
+    docs = spark.createDataFrame([(i, f"{WORDS[i]} {t}") for i, (_, t) in enumerate(texts)], "doc_id long, text string")
+    found = {(r["doc_id"], r["license"]) for r in license_notices(docs).collect()}
+    assert found == {(i, name) for i, (name, _) in enumerate(texts) if name}
+
+
+def test_whole_licence_texts_match_brute_force(spark):
+    rng = random.Random(6)
+    words, texts = MIT.split(), []
+    for changes in (0, 2, 4, 6, 9, 14, 30):
+        changed = list(words)
+        for at in rng.sample(range(len(words)), changes):
+            changed[at] = "changed"
+        texts.append(" ".join([*rng.choices(WORDS, k=rng.randint(0, 400)), *changed, *rng.choices(WORDS, k=300)]))
+    notices = spark.createDataFrame([("MIT", MIT, "without restriction, including without limitation")], NOTICE)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["held"] for r in license_notices(docs, notices).collect()}
+
+    def runs(text):
+        plain = re.findall(r"[^\W_]+", text.lower())
+        return {tuple(plain[i : i + 5]) for i in range(len(plain) - 4)}
+
+    shares = [len(runs(MIT) & runs(t)) / len(runs(MIT)) for t in texts]
+    telling = [runs("without restriction including without limitation") <= runs(t) for t in texts]
+    assert found == {i: pytest.approx(s) for i, (s, whole) in enumerate(zip(shares, telling)) if s >= 0.8 and whole} and 0 < len(found) < len(texts)
 
 
 def test_language_model_scores_by_hand(spark):
