@@ -3,6 +3,7 @@
 Low-quality documents go first, then exact and near copies; what is left is mixed to source
 weights and packed.  Every stage takes the documents that its predecessor kept, and its result
 is written before the next one starts, so a lost executor costs a part of one stage only.
+Rows with a NULL or repeated id are documents of their own; a NULL text is an empty one.
 """
 
 from __future__ import annotations
@@ -20,9 +21,18 @@ from strata.llm.tables import written
 from strata.llm.tokens import token_pieces
 
 
+ROW = "row_number"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a stored number of their own, since ids may be missing or repeated."""
+    return written(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+
+
 def _kept(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """The documents that stay of their groups."""
-    return docs.hint("merge").join(groups.filter("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """The documents that stay of their groups, where the number of a row is its id."""
+    kept = groups.filter("kept").select(F.col("doc_id").alias(ROW))
+    return docs.hint("merge").join(kept, ROW, "left_semi").drop(ROW)
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,18 +43,22 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of every group that is equal but for white space."""
-    return _kept(docs, exact_duplicates(docs))
+    docs = _numbered(docs)
+    return _kept(docs, exact_duplicates(docs, id_col=ROW))
 
 
 def dissimilar_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of every group of near copies: five-word shingles, 80 % similarity."""
-    return _kept(docs, near_duplicates(docs))
+    docs = _numbered(docs)
+    return _kept(docs, near_duplicates(docs, id_col=ROW))
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document as often as a mix with source weights 5, 2, 1 takes it."""
-    copies = mix_sources(docs, weights=[5, 2, 1]).filter("copies > 0").select("doc_id", F.sequence(F.lit(1), "copies").alias("_copies"))
-    return docs.hint("merge").join(copies, "doc_id").withColumn("_copy", F.explode("_copies")).select(docs.columns)
+    docs = _numbered(docs)
+    copies = mix_sources(docs, weights=[5, 2, 1], id_col=ROW, key_col="doc_id").filter("copies > 0")
+    copies = copies.select(F.col("doc_id").alias(ROW), F.sequence(F.lit(1).cast("long"), "copies").alias("times"))
+    return docs.hint("merge").join(copies, ROW).withColumn("time", F.explode("times")).drop(ROW, "times", "time")
 
 
 def packed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
