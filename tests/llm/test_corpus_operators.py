@@ -184,6 +184,25 @@ def test_near_vectors_match_brute_force(spark):
     assert near_vectors(frame.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("shift", [0.0, 1.5])
+def test_forest_finds_pairs_at_the_limit(spark, shift):
+    """Off-centre vectors too: with a shift, two vectors have a mean cosine of about 0.7."""
+    rng = np.random.default_rng(9)
+    base = rng.normal(size=(3000, 32)) + shift
+    base /= np.linalg.norm(base, axis=1, keepdims=True)
+    away = rng.normal(size=base.shape)
+    away -= (away * base).sum(axis=1, keepdims=True) * base
+    close = 0.901 * base + np.sqrt(1 - 0.901**2) * away / np.linalg.norm(away, axis=1, keepdims=True)
+    short = [[1.0, 0.0], [1.0, 0.1], [0.0, 1.0]]
+    frame = spark.createDataFrame([(i, v) for i, v in enumerate([*base.tolist(), *close.tolist(), *short])], "vec_id long, embedding array<double>")
+    units = np.vstack([base, close])
+    near = units @ units.T >= 0.9
+    found = {r["vec_id"]: r["n_links"] for r in near_vectors(frame, leaf=100).collect()}
+    assert [found[6000 + i] for i in range(3)] == [1, 1, 0]
+    links = sum(found[i] for i in range(6000))
+    assert 0.99 * (near.sum() - 6000) <= links <= near.sum() - 6000
+
+
 def test_repeated_passages_leave_their_first_occurrence(spark):
     rows = [(1, "a\nb\n\nc\nd"), (2, "x\n a\nb\nc\ny"), (3, "a\nb"), (4, None), (5, "q\nq\nq\nq")]
     found = {r["doc_id"]: (r["text"], r["n_removed"]) for r in without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
