@@ -39,3 +39,12 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
     if fs.exists(place) or not fs.rename(draft, place):
         raise FileExistsError(path)
+
+
+def put_in_place(spark: SparkSession, draft: str, folder: str) -> bool:
+    """Move a complete folder to where readers look; False, moving nothing, if one is there."""
+    fs, place = _at(spark, folder)
+    if fs.exists(place):
+        return False
+    fs.mkdirs(place.getParent())
+    return fs.rename(_at(spark, draft)[1], place)
