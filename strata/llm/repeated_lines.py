@@ -46,14 +46,15 @@ def _without(texts: pa.Array, starts: pa.Array, width: pa.Array) -> pa.Array:
     return pa.array(kept, pa.string())
 
 
-def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 3) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 3, least: int = 30) -> DataFrame:
     """One row per document with its text less the passages that stand earlier in the corpus.
 
     A passage is ``width`` consecutive sentences, compared without the white space around them.
     Sentences end with their line at the latest, and those of more than 16 words count as
     several, so 50 words from the start of a sentence always hold a passage of three.  A text
     of fewer sentences is one passage, which only equal texts share.  Blank lines are passed
-    over and always stay.  The first occurrence by document id and place stays, the sentences
+    over and always stay, and so do passages of fewer than ``least`` characters, such as list
+    numbers and initials.  The first occurrence by document id and place stays, the sentences
     that later ones cover go, so every distinct sentence is kept somewhere.  Empty and NULL
     texts become or stay empty.  Rows that repeat an id and its text are alike.  Returns
     ``doc_id``, ``text``, ``n_lines`` (that are not blank) and ``n_removed`` (of them, those
@@ -64,8 +65,9 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
     # Past the end of a short text get() gives NULL, which the hash passes over.
     hashes = ", ".join(f"get(units, i + {k})" for k in range(width))
     windows = texts.select("doc_id", "key", F.regexp_extract_all("text", F.lit(UNIT), F.lit(0)).alias("units"))
-    hashes = f"IF(size(units) = 0, array(), transform(sequence(0, greatest(0, size(units) - {width})), i -> xxhash64({hashes})))"
-    windows = windows.select("doc_id", "key", F.posexplode(F.expr(hashes)).alias("start", "window"))
+    length = " + ".join(f"coalesce(length(get(units, i + {k})), 0)" for k in range(width))
+    hashes = f"IF(size(units) = 0, array(), transform(sequence(0, greatest(0, size(units) - {width})), i -> IF({length} >= {least}, xxhash64({hashes}), NULL)))"
+    windows = windows.select("doc_id", "key", F.posexplode(F.expr(hashes)).alias("start", "window")).filter("window IS NOT NULL")
     windows = written(windows, "windows")
     cleaned = F.arrow_udf(_without, "string")
     place = F.struct("doc_id", "start", "key")

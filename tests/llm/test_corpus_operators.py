@@ -104,6 +104,14 @@ def test_exact_duplicates_remember_earlier_calls(spark, docs, tmp_path):
     later = spark.createDataFrame([(90, "o n e"), (91, "new")], "doc_id long, text string")
     found = {r["doc_id"]: (r["keep_id"], r["group_size"]) for r in exact_duplicates(later, state=state).collect()}
     assert found == {90: (90, 2), 91: (91, 1)}
+    for _ in range(2):
+        again = spark.createDataFrame([(92, "one"), (93, "ne w")], "doc_id long, text string")
+        found = {r["doc_id"]: (r["keep_id"], r["group_size"]) for r in exact_duplicates(again, state=state, call="june").collect()}
+        assert found == {92: (90, 3), 93: (93, 2)}
+    same = F.lit("same")
+    exact_duplicates(later, state=str(tmp_path / "other"), digest=same).collect()
+    with pytest.raises(ValueError):
+        exact_duplicates(again.filter("doc_id = 92").selectExpr("doc_id", "'else' AS text"), state=str(tmp_path / "other"), digest=same)
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
@@ -205,7 +213,7 @@ def test_forest_finds_pairs_at_the_limit(spark, shift):
 
 def test_repeated_passages_leave_their_first_occurrence(spark):
     rows = [(1, "a\nb\n\nc\nd"), (2, "x\n a\nb\nc\ny"), (3, "a\nb"), (4, None), (5, "q\nq\nq\nq")]
-    found = {r["doc_id"]: (r["text"], r["n_removed"]) for r in without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    found = {r["doc_id"]: (r["text"], r["n_removed"]) for r in without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"), least=1).collect()}
     assert found == {1: (rows[0][1], 0), 2: ("x\ny", 3), 3: ("a\nb", 0), 4: ("", 0), 5: ("q", 3)}
 
 
@@ -215,13 +223,20 @@ def test_repeated_passages_within_long_lines_go(spark):
     long = " ".join(WORDS[:50])
     rows = [(1, f"First. {passage} Last."), (2, f" Other. {passage}\t\n\nEnd."), (3, f"{passage} New."), (4, f"{long} x"), (5, f"Begin.\n{long} y"),
             (6, "Short text."), (7, " Short text.\n"), (8, "雨。風！雪？ 终"), (9, "新。雨。風！雪？")]
-    found = {r["doc_id"]: (r["text"], r["n_lines"], r["n_removed"]) for r in without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    found = {r["doc_id"]: (r["text"], r["n_lines"], r["n_removed"]) for r in without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"), least=1).collect()}
     assert found == {
         1: (rows[0][1], 1, 0), 2: (" Other.\n\nEnd.", 2, 0), 3: ("New.", 1, 0), 4: (rows[3][1], 1, 0), 5: (f"Begin.\n{WORDS[48]} {WORDS[49]} y", 2, 0),
         6: ("Short text.", 1, 0), 7: ("", 1, 1), 8: (rows[7][1], 1, 0), 9: ("新。", 1, 0),
     }
 
 
+def test_short_passages_stay(spark):
+    rows = [(1, "1.\n2.\n3.\nFirst of all it rained."), (2, "1.\n2.\n3.\nThen it was dry."), (3, None), (4, "A. B. Smith went."), (5, "A. B. Smith went.")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert [r["text"] for r in without_repeated_lines(docs).orderBy("doc_id").collect()] == [t or "" for _, t in rows]
+    assert without_repeated_lines(docs.limit(0)).count() == 0
+
+
 def test_licence_notices_are_found_whole(spark):
     filler = " ".join(WORDS[:97])
     rows = [(1, f"{filler} Released under the MIT License. {filler}"), (2, filler), (3, None), (4, "MIT License"),
