@@ -53,8 +53,8 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
     Sentences end with their line at the latest, and those of more than 16 words count as
     several, so 50 words from the start of a sentence always hold a passage of three.  A text
     of fewer sentences is one passage, which only equal texts share.  Blank lines are passed
-    over and always stay, and so do passages of fewer than ``least`` characters, such as list
-    numbers and initials.  The first occurrence by document id and place stays, the sentences
+    over and always stay, and so do passages of fewer than ``least`` bytes, such as list numbers
+    and initials.  The first occurrence by document id and place stays, the sentences
     that later ones cover go, so every distinct sentence is kept somewhere.  Empty and NULL
     texts become or stay empty.  Rows that repeat an id and its text are alike.  Returns
     ``doc_id``, ``text``, ``n_lines`` (that are not blank) and ``n_removed`` (of them, those
@@ -62,11 +62,14 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """
     texts = texts_of(docs, id_col, text_col).withColumn("key", F.xxhash64("text"))
     solid = f"filter(transform(split(text, '\n'), x -> btrim(x, '{SPACE}')), x -> x <> '')"
-    # Past the end of a short text get() gives NULL, which the hash passes over.
-    hashes = ", ".join(f"get(units, i + {k})" for k in range(width))
-    windows = texts.select("doc_id", "key", F.regexp_extract_all("text", F.lit(UNIT), F.lit(0)).alias("units"))
-    length = " + ".join(f"coalesce(length(get(units, i + {k})), 0)" for k in range(width))
-    hashes = f"IF(size(units) = 0, array(), transform(sequence(0, greatest(0, size(units) - {width})), i -> IF({length} >= {least}, xxhash64({hashes}), NULL)))"
+    # Every unit is hashed once; past the end of a short text get() gives NULL, which the hash
+    # of a window passes over.
+    units = F.transform(F.regexp_extract_all("text", F.lit(UNIT), F.lit(0)), lambda u: F.struct(F.xxhash64(u).alias("h"), F.octet_length(u).alias("n")))
+    windows = texts.select("doc_id", "key", units.alias("units"))
+    hashes = ", ".join(f"get(units, i + {k}).h" for k in range(width))
+    length = " + ".join(f"coalesce(get(units, i + {k}).n, 0)" for k in range(width))
+    starts = f"IF(size(units) = 0, array(), sequence(0, greatest(0, size(units) - {width})))"
+    hashes = f"transform({starts}, i -> IF({length} >= {least}, xxhash64({hashes}), NULL))"
     windows = windows.select("doc_id", "key", F.posexplode(F.expr(hashes)).alias("start", "window")).filter("window IS NOT NULL")
     windows = written(windows, "windows")
     cleaned = F.arrow_udf(_without, "string")
