@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from strata.llm.exact_duplicates import exact_duplicates
 from strata.llm.mixing import mix_sources
@@ -25,8 +26,18 @@ ROW = "row_number"
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """The documents with a stored number of their own, since ids may be missing or repeated."""
-    return written(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+    """The documents with a number of their own, since ids may be missing or repeated.
+
+    It comes from a row's place in its file, so every later read gives it again and the texts
+    are not copied.  The driver handles one short entry per file."""
+    try:
+        paths = docs.select(F.col("_metadata.file_path").alias("path")).distinct().collect()
+    except AnalysisException:
+        # Rows that do not come straight from files are written first.
+        return _numbered(written(docs, "numbered"))
+    files = docs.sparkSession.createDataFrame([(r["path"], n << 40) for n, r in enumerate(sorted(paths))], "path string, first long")
+    placed = docs.select("*", F.col("_metadata.file_path").alias("path"), F.col("_metadata.row_index").alias("at"))
+    return placed.join(F.broadcast(files), "path").select(*docs.columns, (F.col("first") + F.col("at")).alias(ROW))
 
 
 def _kept(docs: DataFrame, groups: DataFrame) -> DataFrame:
