@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from strata.operators.profile import row_count_check
 from strata.operators.scd import scd2_upsert
