@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -20,8 +21,9 @@ from strata.llm.near_duplicates import near_duplicates
 from strata.llm.near_vectors import near_vectors
 from strata.llm.packing import pack, packing_plan
 from strata.llm.quality import fit_quality
-from strata.llm.repeated_lines import without_repeated_lines
+from strata.llm.repeated_lines import units, without_repeated_lines
 from strata.llm.tokens import encoder, token_counts, token_pieces
+from strata.llm.words import text_slices
 
 NOTICE = "license string, text string, telling string"
 SCHEMA = "doc_id long, text string, source string, piece int, n long"
@@ -230,6 +232,18 @@ def test_repeated_passages_within_long_lines_go(spark):
     }
 
 
+def test_units_are_sentences_of_at_most_16_words():
+    """Against a regular expression, on made-up texts of words, stops and white space."""
+    word = "[^ \t\x0b\f\r\n。！？]++"
+    unit = re.compile(f"(?:{word}(?<![.!?])[ \t\x0b\f\r]++){{0,15}}(?:{word}[。！？]*+|[。！？]++)")
+    rng = random.Random(3)
+    texts = ["", " \n", "。", *("".join(rng.choices(["a", "é", "b.", "?", " ", " ", "  ", "\t", "\n", "。", "！", "　"], [9, 3, 1, 1, 9, 9, 2, 1, 1, 1, 1, 1], k=n)) for n in range(400))]
+    for _, offsets, data in text_slices(pa.array(texts)):
+        starts, ends, bounds = units(offsets, data)
+        found = [[data[a:b].tobytes().decode() for a, b in zip(starts[i:j], ends[i:j])] for i, j in zip(bounds, bounds[1:])]
+        assert found == [unit.findall(text) for text in texts]
+
+
 def test_short_passages_stay(spark):
     rows = [(1, "1.\n2.\n3.\nFirst of all it rained."), (2, "1.\n2.\n3.\nThen it was dry."), (3, None), (4, "A. B. Smith went."), (5, "A. B. Smith went.")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
