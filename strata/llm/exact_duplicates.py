@@ -43,6 +43,8 @@ def _state_of(digests: DataFrame, state: str, call: str) -> DataFrame:
     session.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     # Space for the store's logs is taken as it is needed, since most partitions are small.
     session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
+    # A store gives its native memory back with its task, since no later batch of the call needs it.
+    session.conf.set("spark.sql.streaming.stateStore.unloadOnCommit", "true")
     session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     arrivals = session.readStream.schema(T.StructType(list(digests.schema.fields)).add("call", "string")).parquet(f"{state}/digests")
     best = F.max(F.struct("n_points", (-F.col("doc_id")).alias("first"), F.col("call").alias("at"))).alias("best")
