@@ -41,6 +41,23 @@ def test_runs_in_one_job_equal_one_load_per_run(spark, store):
     assert spark_rows(store.read("s.twice")) == expected
 
 
+def shuffles(rows, monkeypatch, call) -> int:
+    """How many shuffles feed the data that a load writes."""
+    plans, stage = [], TableStore.stage
+
+    def planned(self, name, df, *args, **kwargs):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stage(self, name, df, *args, **kwargs)
+
+    monkeypatch.setattr(TableStore, "stage", planned)
+    call(rows)
+    return plans[0].count("Exchange hashpartitioning")
+
+
+def test_runs_shuffle_their_rows_once(spark, store, monkeypatch):
+    assert shuffles(feed(spark), monkeypatch, lambda rows: load_silver_runs(store, rows, "s.t", ["k"], "loaded", "landed")) == 1
+
+
 def test_gold_upsert_inserts_once_for_a_key_with_two_current_rows(spark):
     d, end = dt.date(2024, 1, 1), dt.date(9999, 12, 31)
     target = spark.createDataFrame([(1, "a", "a", d, end, 1), (1, "b", "b", d, end, 1), (None, "n", "n", d, end, 1)], DIM)
