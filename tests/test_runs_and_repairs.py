@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
+from strata.functions.hashing import packed_hash, unpacked_hash
 from strata.operators.profile import row_count_check
-from strata.operators.scd import scd2_upsert
+from strata.operators.scd import latest_per_key, scd2_upsert
 from strata.plans.silver import load_silver
 from strata.plans.silver_runs import load_silver_runs
 from strata.sources.store import TableStore
@@ -41,8 +44,8 @@ def test_runs_in_one_job_equal_one_load_per_run(spark, store):
     assert spark_rows(store.read("s.twice")) == expected
 
 
-def shuffles(rows, monkeypatch, call) -> int:
-    """How many shuffles feed the data that a load writes."""
+def written_plans(monkeypatch) -> list[str]:
+    """The plans of all data that tables store from now on."""
     plans, stage = [], TableStore.stage
 
     def planned(self, name, df, *args, **kwargs):
@@ -50,12 +53,27 @@ def shuffles(rows, monkeypatch, call) -> int:
         return stage(self, name, df, *args, **kwargs)
 
     monkeypatch.setattr(TableStore, "stage", planned)
-    call(rows)
-    return plans[0].count("Exchange hashpartitioning")
+    return plans
 
 
 def test_runs_shuffle_their_rows_once(spark, store, monkeypatch):
-    assert shuffles(feed(spark), monkeypatch, lambda rows: load_silver_runs(store, rows, "s.t", ["k"], "loaded", "landed")) == 1
+    plans = written_plans(monkeypatch)
+    load_silver_runs(store, feed(spark), "s.t", ["k"], "loaded", "landed")
+    assert plans[0].count("Exchange hashpartitioning") == 1
+
+
+def test_latest_delivery_keeps_its_own_key_text(spark):
+    rows = spark.createDataFrame([("Ann", "20240101", "f" * 64), ("ANN", "20240102", "0" * 64), ("ann", "20240102", "a" * 64), (None, "20240101", "other")],
+                                 "k string, d string, ELT_SCD_HASH string").withColumn("k", F.expr("k COLLATE UTF8_LCASE"))
+    assert spark_rows(latest_per_key(rows, ["k"], "d")) == [("ann", "20240102", "a" * 64), (None, "20240101", "other")]
+
+
+def test_packed_hashes_read_back(spark):
+    texts = ["0" * 63 + "a", "F" * 64, "", "b" * 32, "é", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "h string").withColumn("p", packed_hash(F.col("h")))
+    found = rows.select(unpacked_hash(F.col("p")), F.length("p")).collect()
+    assert [r[0] for r in found] == texts
+    assert found[0][1] == 33
 
 
 def test_gold_upsert_inserts_once_for_a_key_with_two_current_rows(spark):
