@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from strata.functions.hashing import packed_hash, unpacked_hash
+from strata.jobs import status_feed
 from strata.operators.profile import row_count_check
 from strata.operators.scd import latest_per_key, scd2_upsert
 from strata.plans.silver import load_silver
@@ -68,6 +69,12 @@ def test_latest_delivery_keeps_its_own_key_text(spark):
     assert spark_rows(latest_per_key(rows, ["k"], "d")) == [("ann", "20240102", "a" * 64), (None, "20240101", "other")]
 
 
+def test_rebuilt_history_shuffles_its_rows_once(spark, data_root, monkeypatch):
+    plans = written_plans(monkeypatch)
+    status_feed.rebuilt_status_history(spark, f"{data_root}/sf0.001")
+    assert plans[-2].count("Exchange hashpartitioning") == 1
+
+
 def test_packed_hashes_read_back(spark):
     texts = ["0" * 63 + "a", "F" * 64, "", "b" * 32, "é", None]
     rows = spark.createDataFrame([(t,) for t in texts], "h string").withColumn("p", packed_hash(F.col("h")))
