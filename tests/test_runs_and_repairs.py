@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from strata.functions.hashing import packed_hash, unpacked_hash
 from strata.jobs import status_feed
 from strata.operators.profile import row_count_check
-from strata.operators.scd import latest_per_key, scd2_upsert
+from strata.operators.scd import latest_per_key, scd2_refresh, scd2_upsert
 from strata.plans.silver import load_silver
 from strata.plans.silver_runs import load_silver_runs
 from strata.sources.store import TableStore
@@ -83,6 +83,18 @@ def test_packed_hashes_read_back(spark):
     assert found[0][1] == 33
 
 
+def test_merge_shuffles_the_batch_once(spark):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        rows = spark.createDataFrame([(1, "a", "a", dt.date(2024, 1, 1), dt.date(9999, 12, 31), 1)], DIM)
+        merged = scd2_refresh(rows, rows, ["k"], "ELT_VALID_FROM")
+        assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+    finally:
+        spark.conf.set(limit, before)
+
+
 def test_gold_upsert_inserts_once_for_a_key_with_two_current_rows(spark):
     d, end = dt.date(2024, 1, 1), dt.date(9999, 12, 31)
     target = spark.createDataFrame([(1, "a", "a", d, end, 1), (1, "b", "b", d, end, 1), (None, "n", "n", d, end, 1)], DIM)
