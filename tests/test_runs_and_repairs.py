@@ -105,6 +105,11 @@ def test_gold_upsert_inserts_once_for_a_key_with_two_current_rows(spark):
     assert sorted((r["v"], r["Current_Record_Flag"]) for r in one.collect()) == [("a", 0), ("b", 1), ("n", 1)]
 
 
+def test_tables_are_stored_with_zstd(spark, store):
+    store.replace("s.t", spark.range(3))
+    assert all(f.endswith(".zstd.parquet") for f in store.read("s.t").inputFiles())
+
+
 def test_pair_of_empty_tables_is_checked(spark):
     none = spark.createDataFrame([], "a int")
     assert [tuple(r) for r in row_count_check([("t", none, none)]).collect()] == [("t", 0, 0, True)]
