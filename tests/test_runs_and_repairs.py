@@ -95,6 +95,18 @@ def test_merge_shuffles_the_batch_once(spark):
         spark.conf.set(limit, before)
 
 
+def test_gold_upsert_shuffles_its_rows_once(spark):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        rows = spark.createDataFrame([(1, "a", "a", dt.date(2024, 1, 1), dt.date(9999, 12, 31), 1)], DIM)
+        merged = scd2_upsert(rows, rows, ["k"])
+        assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    finally:
+        spark.conf.set(limit, before)
+
+
 def test_gold_upsert_inserts_once_for_a_key_with_two_current_rows(spark):
     d, end = dt.date(2024, 1, 1), dt.date(9999, 12, 31)
     target = spark.createDataFrame([(1, "a", "a", d, end, 1), (1, "b", "b", d, end, 1), (None, "n", "n", d, end, 1)], DIM)
